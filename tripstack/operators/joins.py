@@ -1,0 +1,19 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The row count is measured, not estimated, so a side that grows with the
+    data falls back to a sort-merge join (with adaptive skew splitting) instead
+    of exhausting executor memory.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
