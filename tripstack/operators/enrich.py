@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tripstack.functions.times import as_wallclock
 
@@ -48,13 +55,29 @@ def enrich_trips(
 
 # Silver layout shared by both landed file layouts; the raw time columns are
 # replaced by the parsed ones and every type is the wider of the two layouts.
-MERGED_TRIP_SCHEMA = StructType.fromDDL(
-    "source_file string, VendorID bigint, pickup_time timestamp_ntz, dropoff_time timestamp_ntz, "
-    "passenger_count double, trip_distance double, RatecodeID double, store_and_fwd_flag string, "
-    "PULocationID bigint, DOLocationID bigint, payment_type bigint, fare_amount double, extra double, "
-    "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
-    "total_amount double, congestion_surcharge double, airport_fee double"
+_MERGED_FIELDS = (
+    ("source_file", StringType()),
+    ("VendorID", LongType()),
+    ("pickup_time", TimestampNTZType()),
+    ("dropoff_time", TimestampNTZType()),
+    ("passenger_count", DoubleType()),
+    ("trip_distance", DoubleType()),
+    ("RatecodeID", DoubleType()),
+    ("store_and_fwd_flag", StringType()),
+    ("PULocationID", LongType()),
+    ("DOLocationID", LongType()),
+    ("payment_type", LongType()),
+    ("fare_amount", DoubleType()),
+    ("extra", DoubleType()),
+    ("mta_tax", DoubleType()),
+    ("tip_amount", DoubleType()),
+    ("tolls_amount", DoubleType()),
+    ("improvement_surcharge", DoubleType()),
+    ("total_amount", DoubleType()),
+    ("congestion_surcharge", DoubleType()),
+    ("airport_fee", DoubleType()),
 )
+MERGED_TRIP_SCHEMA = StructType([StructField(name, kind) for name, kind in _MERGED_FIELDS])
 
 
 def to_merged_layout(
