@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tripstack.plans import csv_drops, downloads, duckdb_sql, gold, inventory, quality, silver, telemetry
-from tripstack.streaming.telemetry import telemetry_tag_and_route
+from tripstack.streaming.telemetry import telemetry_index_store_scan, telemetry_tag_and_route
 
 CASES = [
     (silver.raw_to_silver, duckdb_sql.SILVER_TRIPS),
@@ -35,6 +35,7 @@ CASES = [
     (telemetry.container_cpu_hourly, duckdb_sql.CONTAINER_CPU_HOURLY),
     (telemetry.postgres_error_logs, duckdb_sql.POSTGRES_ERROR_LOGS),
     (telemetry_tag_and_route, duckdb_sql.ROUTED_EVENTS),
+    (telemetry_index_store_scan, duckdb_sql.METRICBEAT_EVENTS_MARCH_2024),
 ]
 
 

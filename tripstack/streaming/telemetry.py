@@ -60,3 +60,27 @@ def telemetry_tag_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
         query.awaitTermination()
     stored = read_index_store(spark, f"{root}/indices")
     return stored.select(*schema.names, "index")
+
+
+def telemetry_index_store_scan(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "metricbeat-*",
+    start: str = "2024-03-01 00:00:00",
+    end: str = "2024-04-01 00:00:00",
+) -> DataFrame:
+    """The dashboard's event source over the stored indices: route the feed, then scan the store.
+
+    Unlike the batch report, this reads the index store as written, so the
+    index wildcard prunes partition folders and the time range is pushed into
+    the Parquet scan.
+    """
+    from tripstack.operators.telemetry import scan_index
+
+    source = table_path(data_dir, "telemetry_events")
+    schema = spark.read.parquet(source).schema
+    root = run_dir(spark, "telemetry_index_store_scan")
+    events = stream_events(spark, source[:-1] + "[" + source[-1] + "]", schema)
+    for query in route_stream(events, f"{root}/indices", f"{root}/checkpoint"):
+        query.awaitTermination()
+    return scan_index(read_index_store(spark, f"{root}/indices"), pattern, start, end).select(*schema.names, "index")
