@@ -96,3 +96,25 @@ def test_landing_writes_each_key_once_and_never_replaces(spark, scratch):
     again = {r.response_id: r.status for r in land_objects(landing_plan(responses, lake), bucket).collect()}
     assert again[1] == "skipped" and again[7] == "skipped"
     assert sorted(os.listdir(os.path.join(bucket, "nyc-taxi"))) == ["a.parquet", "f.csv"]
+
+
+def test_manifest_to_bronze_lands_file_urls(spark, scratch):
+    from tripstack.plans.downloads import run_manifest_to_bronze
+
+    src = os.path.join(scratch, "remote")
+    os.makedirs(src)
+    for name, body in [("one.parquet", b"\x00\x01one"), ("two.csv", b"a,b\n1,2\n")]:
+        with open(os.path.join(src, name), "wb") as f:
+            f.write(body)
+    one, two, gone = (f"file://{src}/{n}" for n in ("one.parquet", "two.csv", "gone.parquet"))
+    # Made-up manifests for the test: CRLF ends, padding, a blank line, a repeat, a note and a missing file.
+    body = f"{one}\r\n  {two}  \n\n{one}\n# note à revoir\n{gone}\n"
+    manifests = spark.createDataFrame([(1, body)], "manifest_id bigint, body string")
+    lake = spark.createDataFrame([], "object_key string")
+    report = run_manifest_to_bronze(spark, manifests, lake, f"{scratch}/run", fetch_tasks=2)
+    statuses = sorted((r.url, r.status) for r in report.collect())
+    assert statuses == sorted(
+        [(one, "landed"), (two, "landed"), (one, "skipped"), ("# note à revoir", "failed"), (gone, "failed")]
+    )
+    with open(f"{scratch}/run/bucket/nyc-taxi/one.parquet", "rb") as f:
+        assert f.read() == b"\x00\x01one"

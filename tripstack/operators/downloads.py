@@ -2,7 +2,9 @@
 
 Everything here is joins and grouped aggregates. "First success per key" is
 an aggregate (minimum of request time and id) joined back, not a window, so
-a key fetched very many times never gathers its attempts in one task.
+a key fetched very many times never gathers its attempts in one task. The
+attempts carry their bodies; the per-key summaries they are joined with are
+broadcast after a size check, so the bodies are not shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.functions.text import object_key_for_url
+from tripstack.operators.joins import broadcast_if_small
 from tripstack.sources.manifests import is_http_url, split_lines, trim_space
 
 
@@ -51,7 +54,9 @@ def landing_plan(responses: DataFrame, lake_objects: DataFrame, prefix: str = "n
     error = F.coalesce(
         F.col("error"), F.when(~F.col("ok"), F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
     )
-    planned = attempts.join(first, "object_key", "left").join(listed, "object_key", "left")
+    planned = attempts.join(broadcast_if_small(first), "object_key", "left").join(
+        broadcast_if_small(listed), "object_key", "left"
+    )
     return planned.select(
         "response_id",
         "url",

@@ -51,3 +51,31 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_table(spark, data_dir, "http_responses"),
         raw_table(spark, data_dir, "lake_objects"),
     )
+
+
+def run_manifest_to_bronze(
+    spark: SparkSession,
+    manifests: DataFrame,
+    lake_objects: DataFrame,
+    root: str,
+    fetch_tasks: int = 64,
+    schemes=("http", "https", "file"),
+) -> DataFrame:
+    """Expand manifests into URLs, fetch each once, land new files in ``root/bucket``, report every attempt.
+
+    Fetched responses are stored (``root/responses``) before anything is
+    planned from them, so each URL is requested once however often Spark
+    evaluates the later steps, and a lost executor re-runs no downloads.
+    """
+    from pyspark.sql import functions as F
+
+    from tripstack.sources.fetch import fetch_urls
+
+    urls = urls_of(manifests).select(
+        F.xxhash64("manifest_id", "pos").alias("response_id"), "manifest_id", "url"
+    )
+    fetched = fetch_urls(urls.repartition(fetch_tasks, "url"), schemes=schemes).withColumn(
+        "requested_at", F.current_timestamp()
+    )
+    fetched.write.mode("errorifexists").parquet(f"{root}/responses")
+    return run_landing(spark, spark.read.parquet(f"{root}/responses"), lake_objects, f"{root}/bucket", f"{root}/report")
