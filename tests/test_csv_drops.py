@@ -66,3 +66,17 @@ def test_csv_parse_matches_brute_force(spark, request, folder):
     assert got == sorted(records, key=key)
     got_rejects = sorted((tuple(r) for r in rejected_csv_lines(lines_df).collect()), key=key)
     assert got_rejects == sorted(rejects, key=key)
+
+
+def test_csv_drops_to_silver_matches_brute_force(spark, sf001):
+    from tripstack.plans.csv_drops import csv_drops_to_silver
+
+    lines = [tuple(r) for r in spark.read.parquet(f"{sf001}/trip_csv_lines.parquet").collect()]
+    records, _ = brute_force(lines)
+    got = csv_drops_to_silver(spark, sf001)
+    assert got.columns[-5:] == ["pickup_time", "dropoff_time", "trip_date", "pickup_month", "pickup_year"]
+
+    def key(r):
+        return (r[0], r[1])
+
+    assert sorted((tuple(r)[:13] for r in got.collect()), key=key) == sorted(records, key=key)

@@ -10,7 +10,15 @@ from tripstack.plans.common import namespace, raw_table
 from tripstack.session import run_dir
 from tripstack.sinks.files import write_per_object
 from tripstack.sinks.tables import replace_table
-from tripstack.sources.csv_drops import TRIP_CSV_COLUMNS, parquet_name_for, parse_csv_records, rejected_csv_lines
+from tripstack.sources.csv_drops import (
+    TRIP_CSV_COLUMNS,
+    classify_csv_lines,
+    parquet_name_for,
+    parse_csv_records,
+    rejected_csv_lines,
+    rejects,
+    typed_records,
+)
 
 SILVER_CSV_TRIPS = "silver.csv_trips"
 QUARANTINE_CSV_LINES = "silver.csv_rejected_lines"
@@ -22,12 +30,21 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse CSV drops by their headers into typed, enriched trips; quarantine wrong-width lines; replace silver."""
+    """Parse CSV drops by their headers into typed, enriched trips; quarantine wrong-width lines; replace silver.
+
+    Lines are classified once and stored in the run folder; the quarantine and
+    silver tables are both derived from that stored copy, so the header join
+    and field split run once and a lost executor does not repeat them.
+    """
     lines = raw_table(spark, data_dir, "trip_csv_lines")
     root = run_dir(spark, "csv_drops_to_silver")
+    classify_csv_lines(lines).where(F.col("kind").isin("record", "reject")).write.mode("errorifexists").parquet(
+        f"{root}/classified_lines"
+    )
+    classified = spark.read.parquet(f"{root}/classified_lines")
     namespace(spark, "silver")
-    replace_table(rejected_csv_lines(lines), QUARANTINE_CSV_LINES, root)
-    silver = enrich_trips(parse_csv_records(lines))
+    replace_table(rejects(classified), QUARANTINE_CSV_LINES, root)
+    silver = enrich_trips(typed_records(classified))
     return replace_table(silver, SILVER_CSV_TRIPS, root).select(*silver.columns)
 
 

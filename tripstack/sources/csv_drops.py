@@ -74,32 +74,48 @@ def classify_csv_lines(lines: DataFrame, columns=TRIP_CSV_COLUMNS) -> DataFrame:
     return with_fields.withColumn("field_count", F.size("fields")).withColumn("kind", kind)
 
 
+def rejects(classified: DataFrame) -> DataFrame:
+    """Quarantine rows from labelled lines: the line as stored, its width and the header's."""
+    return classified.where(F.col("kind") == "reject").select(
+        "source_file", "line_no", "line", "field_count", "expected_count"
+    )
+
+
 def rejected_csv_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: body lines whose width differs from the header's, with both widths."""
-    return (
-        classify_csv_lines(lines)
-        .where(F.col("kind") == "reject")
-        .select("source_file", "line_no", "line", "field_count", "expected_count")
-    )
+    return rejects(classify_csv_lines(lines))
 
 
-def parse_csv_records(lines: DataFrame, columns=TRIP_CSV_COLUMNS) -> DataFrame:
-    """Typed records of the CSV drops: one row per record line, columns mapped by header name.
+def typed_records(classified: DataFrame, columns=TRIP_CSV_COLUMNS) -> DataFrame:
+    """Typed trips from lines labelled by :func:`classify_csv_lines`: one row per record line.
 
     Enclosing quotes are removed; empty fields and numbers that do not read as
     numbers become null; columns missing from a header are null and extra ones
     are dropped. Repeated records stay.
     """
-    records = classify_csv_lines(lines, columns).where(F.col("kind") == "record")
-    fields = F.col("fields")
+    records = classified.where(F.col("kind") == "record")
+    # First pick each column's field by position, then clean it: two plain
+    # projections keep the generated code small and evaluate each lookup once.
+    picked = records.select(
+        "source_file",
+        "line_no",
+        *[
+            F.when(F.col(_position_col(name)) > 0, F.try_element_at("fields", F.col(_position_col(name)))).alias(name)
+            for name, _ in columns
+        ],
+    )
     values = []
     for name, type_name in columns:
-        position = F.col(_position_col(name))
-        raw = F.when(position > 0, unquote(F.try_element_at(fields, position)))
-        raw = F.when(raw != "", raw)
+        text = unquote(F.col(name))
+        raw = F.when(text != "", text)
         value = raw if type_name == "string" else raw.try_cast(type_name)
         values.append(value.alias(name))
-    return records.select("source_file", "line_no", *values)
+    return picked.select("source_file", "line_no", *values)
+
+
+def parse_csv_records(lines: DataFrame, columns=TRIP_CSV_COLUMNS) -> DataFrame:
+    """Typed records of the CSV drops, columns mapped by each file's header (see :func:`typed_records`)."""
+    return typed_records(classify_csv_lines(lines, columns), columns)
 
 
 def parquet_name_for(source_file: str = "source_file"):
