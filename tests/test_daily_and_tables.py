@@ -132,3 +132,26 @@ def test_describe_schema(edge):
         (9, "pickup_year", "int"),
     ]
     assert all(r.nullable for r in rows)
+
+
+def test_partitioned_delete_and_update_rewrite_only_matching_partitions(spark, edge, scratch):
+    ensure_namespace(spark, "t_pdel", f"{scratch}/ns")
+    replace_table(edge, "t_pdel.trips", scratch, ("pickup_year", "pickup_month"))
+
+    def files(where):
+        return set(spark.table("t_pdel.trips").where(where).inputFiles())
+
+    january = files("pickup_month = 1")
+    unparsed = files("pickup_year is null")
+    kept = delete_rows(spark, "t_pdel.trips", F.col("total_amount") < 0, scratch)
+    assert kept.count() == len(EDGE_TRIPS) - 1
+    assert kept.where("total_amount < 0").count() == 0
+    assert files("pickup_month = 1") == january and files("pickup_year is null") == unparsed
+    updated = update_rows(
+        spark, "t_pdel.trips", F.col("tpep_pickup_datetime") == "2024-01-01 12:00:00", {"total_amount": F.lit(2.0)}, scratch
+    )
+    assert updated.where("total_amount = 2.0").count() == 1
+    assert updated.count() == len(EDGE_TRIPS) - 1
+    assert files("pickup_year is null") == unparsed
+    with pytest.raises(ValueError):
+        update_rows(spark, "t_pdel.trips", F.lit(True), {"pickup_month": F.lit(1)}, scratch)

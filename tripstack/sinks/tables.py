@@ -83,27 +83,55 @@ def append_rows(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _rewrite(spark: SparkSession, name: str, hit: Column, change, root: str) -> DataFrame:
+    """Apply ``change`` to the table, rewriting only partitions that hold rows where ``hit`` is true.
+
+    The affected partitions are found with one distinct over the partition
+    columns (one row per partition). An unpartitioned table, or a change that
+    reaches the null partition, is rewritten whole as a new version.
+    """
+    table = spark.table(name)
+    parts = partition_columns(spark, name)
+    if parts:
+        affected = [r.asDict() for r in table.where(hit).select(*parts).distinct().collect()]
+        if all(v is not None for spec in affected for v in spec.values()):
+            for spec in affected:
+                match = F.lit(True)
+                for column, value in spec.items():
+                    match = match & (F.col(column) == value)
+                replace_partition(change(table.where(match)), name, spec, root)
+            return spark.table(name)
+    return replace_table(change(table), name, root, parts)
+
+
 def update_rows(spark: SparkSession, name: str, where: Column, assignments: dict[str, Column], root: str) -> DataFrame:
     """Set columns to new values on rows where ``where`` is true; unknown counts as false.
 
-    Row count, order-insensitive multiplicity and every other column are kept.
+    Row count, multiplicity and every other column are kept. Partition columns
+    cannot be assigned; only partitions holding matching rows are rewritten.
     """
-    table = spark.table(name)
     hit = F.coalesce(where, F.lit(False))
-    changed = table.select(
-        *[
-            (F.when(hit, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
-            for c in table.columns
-        ]
-    )
-    return replace_table(changed, name, root, partition_columns(spark, name))
+    if set(assignments) & set(partition_columns(spark, name)):
+        raise ValueError("partition columns cannot be updated in place")
+
+    def change(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *[
+                (F.when(hit, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
+                for c in rows.columns
+            ]
+        )
+
+    return _rewrite(spark, name, hit, change, root)
 
 
 def delete_rows(spark: SparkSession, name: str, where: Column, root: str) -> DataFrame:
-    """Drop rows where ``where`` is true; rows where it is false or unknown stay."""
-    table = spark.table(name)
-    kept = table.where(~F.coalesce(where, F.lit(False)))
-    return replace_table(kept, name, root, partition_columns(spark, name))
+    """Drop rows where ``where`` is true; rows where it is false or unknown stay.
+
+    Only partitions holding matching rows are rewritten.
+    """
+    hit = F.coalesce(where, F.lit(False))
+    return _rewrite(spark, name, hit, lambda rows: rows.where(~hit), root)
 
 
 def replace_partition(df: DataFrame, name: str, spec: dict, root: str) -> DataFrame:
