@@ -55,7 +55,8 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString()
 
 
-def _filesystem(uri: str):
+def open_filesystem(uri: str):
+    """The pyarrow file system of ``uri`` and the path within it; usable in executors."""
     import pyarrow.fs as pafs
 
     if uri.startswith("file:"):
@@ -96,7 +97,7 @@ def land_objects(plan: DataFrame, root_uri: str) -> DataFrame:
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = _filesystem(root_uri)
+        fs, base = open_filesystem(root_uri)
         for pdf in batches:
             status, size, error = [], [], []
             for key, planned, body, err in zip(pdf["object_key"], pdf["status"], pdf["content"], pdf["error"]):
