@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripstack.llm.storage import read_table
 from tripstack.llm.words import row_slices
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 600_000
 """Encoded chunks of text that a Python worker remembers. Frequent ones come early; the rest is encoded each time."""
 
 
@@ -41,10 +41,10 @@ class Automaton:
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str = "") -> None:
         size = max(vocab.values(), default=-1) + 1
         self.labels = vocab
-        self.reach: dict[str, int] = {}  # letters of the longest label that starts with these two
-        for label in vocab:
-            letters = label.removesuffix(suffix)
-            self.reach[letters[:2]] = max(len(letters), self.reach.get(letters[:2], 1))
+        self.reach: dict[str, int] = {}  # letters of the longest label that starts with these four
+        for letters in (label.removesuffix(suffix) for label in vocab):
+            if len(letters) > 3:
+                self.reach[letters[:4]] = max(len(letters), self.reach.get(letters[:4], 0))
         # State 0 allows every label. State s > 0 is a copy of parent[s] without the arc dropped[s].
         self.parent, self.dropped = [0], [-1]
         # An arc uv leaves the states older than born[uv] that an arc u = left[uv] leaves; it ends in behind[uv].
@@ -81,7 +81,7 @@ class Automaton:
         labels, table, behind, reach = self.labels, self.table, self.behind, self.reach
         path: list[int] = []
         turns: list[tuple[int, int, int]] = []
-        at, state, end = 0, 0, min(size, reach.get(word[:2], 1))
+        at, state, end = 0, 0, min(size, reach.get(word[:4], 3))
         while at < size:
             while end > at:
                 label = labels.get(word[at:end] if end < size else word[at:])
@@ -103,7 +103,7 @@ class Automaton:
             turns.append((at, state, end))
             path.append(label)
             at, state = end, behind[label]
-            end = min(size, at + reach.get(word[at : at + 2], 1))
+            end = min(size, at + reach.get(word[at : at + 4], 3))
         return path
 
 
@@ -112,7 +112,7 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 
 
 class Encoder(dict):
-    """Maps a chunk of text without white space to its ids, as the bytes of 32-bit integers.
+    """Maps a lower-case chunk of text without white space to its ids, as the bytes of 32-bit integers.
 
     Reads a word-level tokenizer file: NFC, lower case, a split pattern, byte
     letters and merges with a word-end suffix.
@@ -133,20 +133,16 @@ class Encoder(dict):
         self.word_ids: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        parts = self.specials.split(chunk) if self.specials else [chunk]
-        found = b"".join(self._special(p) if p in self.special else self._plain(p) for p in parts if p)
+        if chunk.isalpha():
+            found = self._word(chunk)
+        elif chunk[:-1].isalpha() and not chunk[-1].isnumeric():
+            found = self._word(chunk[:-1]) + self._word(chunk[-1])
+        else:
+            found = b"".join(map(self._word, self.words.findall(chunk)))
         if len(self) < CACHED_CHUNKS:
             self[chunk] = found
         return found
 
-    def _special(self, part: str) -> bytes:
-        return np.int32(self.special[part]).tobytes()
-
-    def _plain(self, part: str) -> bytes:
-        if not part.isascii():
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ")  # lower() would look at the sigma's place
-        return b"".join(map(self._word, self.words.findall(part.lower())))
-
     def _word(self, word: str) -> bytes:
         found = self.word_ids.get(word)
         if found is None:
@@ -162,6 +158,15 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as the bytes of 32-bit integers."""
+        if self.specials and any(t in text for t in self.special):
+            parts = self.specials.split(text)
+            return b"".join(np.int32(self.special[p]).tobytes() if p in self.special else self._plain(p) for p in parts)
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would look at the sigma's place
+        text = text.lower()
         chunks = regex.split(f"[{SPACES}]+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
         return b"".join(map(self.__getitem__, chunks))
 

@@ -111,7 +111,7 @@ class TokenFile:
 
 
 class LibraryEncoder(Encoder):
-    """Encodes words with the tokenizers library; frequent words and chunks are remembered."""
+    """Encodes words with the model of the tokenizers library; frequent words and chunks are remembered."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -122,7 +122,8 @@ class LibraryEncoder(Encoder):
         self.tokenizer.no_padding()
 
     def spell(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters = "".join([self.letters[b] for b in word.encode()])
+        return [token.id for token in self.tokenizer.model.tokenize(letters)]
 
 
 _encoders: dict[str, LibraryEncoder] = {}
