@@ -3,6 +3,7 @@
 import pytest
 
 from tests.test_functions import split_outside_quotes
+from tripstack.functions.text import csv_fields, unquote
 from tripstack.sources.csv_drops import TRIP_CSV_COLUMNS, parse_csv_records, rejected_csv_lines
 
 
@@ -15,11 +16,7 @@ def _unquote(f):
 
 
 def _fields(text):
-    # An unclosed quote runs to the end of the line; the closing quote joins the last field.
-    fields = split_outside_quotes(text)
-    if text.count('"') % 2 == 1:
-        fields[-1] += '"'
-    return fields
+    return split_outside_quotes(text)
 
 
 def _number(text, kind):
@@ -80,3 +77,13 @@ def test_csv_drops_to_silver_matches_brute_force(spark, sf001):
         return (r[0], r[1])
 
     assert sorted((tuple(r)[:13] for r in got.collect()), key=key) == sorted(records, key=key)
+
+
+def test_wide_and_unclosed_lines(spark):
+    """Lines made up for the test: very many quoted fields or commas, and a quote that is never closed."""
+    wide = ",".join(['"a,b"'] * 20_000)
+    lines = spark.createDataFrame([(wide,), ("," * 40_000,), ('x,"12.5',), ('"a,b",c',)], "line string")
+    fields = [r[0] for r in lines.select(csv_fields("line")).collect()]
+    assert [len(f) for f in fields] == [20_000, 40_001, 2, 2]
+    assert fields[0][0] == '"a,b"' and fields[2] == ["x", '"12.5'] and fields[3] == ['"a,b"', "c"]
+    assert lines.where("line like 'x%'").select(unquote(csv_fields("line")[1])).first()[0] == '"12.5'

@@ -48,8 +48,11 @@ def as_wallclock(c: Column | str, data_type: DataType) -> Column:
 
 
 def format_wallclock(c: Column | str) -> Column:
-    """Render a time to whole seconds as ``yyyy-MM-dd HH:mm:ss``; null stays null."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """Render a wall-clock time to whole seconds as ``yyyy-MM-dd HH:mm:ss``; null stays null.
+
+    The cast, unlike ``date_format``, does not pass through the session time zone.
+    """
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -2,9 +2,8 @@
 
 Everything here is joins and grouped aggregates. "First success per key" is
 an aggregate (minimum of request time and id) joined back, not a window, so
-a key fetched very many times never gathers its attempts in one task. The
-attempts carry their bodies; the per-key summaries they are joined with are
-broadcast after a size check, so the bodies are not shuffled.
+a key fetched very many times never gathers its attempts in one task. Statuses
+are planned without bodies, which are joined only to the attempts that land.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.functions.text import object_key_for_url
-from tripstack.operators.joins import broadcast_if_small
 from tripstack.sources.manifests import is_http_url, split_lines, trim_space
 
 
@@ -35,7 +33,6 @@ def landing_plan(responses: DataFrame, lake_objects: DataFrame, prefix: str = "n
         object_key_for_url("url", prefix).alias("object_key"),
         "requested_at",
         "status_code",
-        "content",
         "error",
         _succeeded().alias("ok"),
     )
@@ -54,17 +51,13 @@ def landing_plan(responses: DataFrame, lake_objects: DataFrame, prefix: str = "n
     error = F.coalesce(
         F.col("error"), F.when(~F.col("ok"), F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
     )
-    planned = attempts.join(broadcast_if_small(first), "object_key", "left").join(
-        broadcast_if_small(listed), "object_key", "left"
-    )
-    return planned.select(
-        "response_id",
-        "url",
-        "object_key",
-        status.alias("status"),
-        F.when(status == "landed", F.col("content")).alias("content"),
-        error.alias("error"),
-    )
+    planned = attempts.join(first, "object_key", "left").join(listed, "object_key", "left")
+    planned = planned.select("response_id", "url", "object_key", status.alias("status"), error.alias("error"))
+    bodies = responses.where(_succeeded()).select("response_id", "content")
+    landing = planned.where("status = 'landed'").join(bodies, "response_id")
+    others = planned.where("status != 'landed'").withColumn("content", F.lit(None).cast("binary"))
+    columns = ["response_id", "url", "object_key", "status", "content", "error"]
+    return landing.select(columns).union(others.select(columns))
 
 
 def pending_downloads(
@@ -84,12 +77,11 @@ def pending_downloads(
         .withColumn("object_key", object_key_for_url("url", prefix))
     )
     stored = lake_objects.select("object_key")
-    fetched = responses.where(_succeeded()).select("url")
-    attempts = responses.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    attempts = responses.groupBy("url").agg(F.count("*").alias("attempts"), F.max(_succeeded()).alias("fetched"))
     return (
         candidates.join(stored, "object_key", "left_anti")
-        .join(fetched, "url", "left_anti")
         .join(attempts, "url", "left")
+        .where(~F.coalesce("fetched", F.lit(False)))
         .select(
             "url",
             "object_key",

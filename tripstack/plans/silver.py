@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions.trips import computed_total
@@ -39,12 +41,12 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_trips(raw_table(spark, data_dir, "trip_records"))
 
 
-def run_raw_to_silver(spark: SparkSession, source: str, table: str, root: str, glob: str = "*.parquet") -> DataFrame:
+def run_raw_to_silver(spark: SparkSession, source: str, table: str, root: str) -> DataFrame:
     """Scan landed trip Parquet, enrich it, and replace ``table``; logs the schema and the stored count.
 
     A read failure raises before anything is written, so the old table stays.
     """
-    silver = enrich_trips(scan_parquet(spark, source, glob=glob))
+    silver = enrich_trips(scan_parquet(spark, source))
     namespace(spark, table.split(".")[0])
     log.info("schema of %s:\n%s", table, silver.schema.treeString())
     stored = replace_table(silver, table, root)
@@ -82,12 +84,16 @@ def read_month(spark: SparkSession, table: str, year: int, month: int) -> DataFr
     return spark.table(table).where((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
 
 
+def first_half_year() -> Column:
+    """Rows of the monthly files from January to June 2024."""
+    months = [F.col("source_file").contains(f"yellow_tripdata_2024-{month:02d}/") for month in range(1, 7)]
+    return reduce(or_, months)
+
+
 def append_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the silver table from the January-June monthly files, then append every other file's rows."""
     silver = silver_rows(spark, data_dir)
-    first = F.lit(False)
-    for month in range(1, 7):
-        first = first | F.col("source_file").contains(f"yellow_tripdata_2024-{month:02d}/")
+    first = first_half_year()
     namespace(spark, "silver")
     replace_table(silver.where(first), SILVER_TRIPS, run_dir(spark, "append_trips"))
     return append_rows(silver.where(~first), SILVER_TRIPS).select(*silver.columns)
@@ -114,6 +120,41 @@ def delete_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_rows(spark, SILVER_TRIPS, F.col("total_amount") < 0, root).select(*silver.columns)
 
 
+def maintain_trips(spark: SparkSession, table: str, landed: DataFrame, root: str) -> DataFrame:
+    """Maintain an existing silver table: append ``landed`` trips, fill missing totals, then delete refunds.
+
+    Each change works on what the one before left in the table.
+    """
+    append_rows(landed, table)
+    update_rows(spark, table, F.col("total_amount").isNull(), {"total_amount": computed_total()}, root)
+    return delete_rows(spark, table, F.col("total_amount") < 0, root)
+
+
+def maintain_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the first half year's trips, then maintain that table with all later files."""
+    root = run_dir(spark, "maintain_silver_trips")
+    silver = silver_rows(spark, data_dir)
+    namespace(spark, "silver")
+    replace_table(silver.where(first_half_year()), SILVER_TRIPS, root)
+    return maintain_trips(spark, SILVER_TRIPS, silver.where(~first_half_year()), root).select(*silver.columns)
+
+
+def silver_row_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, parsed pickups and rows with an unreadable time per landed file, counted in the stored table."""
+    unread = [
+        F.col(f"tpep_{when}_datetime").isNotNull() & F.col(f"{when}_time").isNull() for when in ("pickup", "dropoff")
+    ]
+    return (
+        raw_to_silver(spark, data_dir)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("pickup_time").alias("parsed_pickups"),
+            F.count_if(reduce(or_, unread)).alias("time_rejects"),
+        )
+    )
+
+
 def overwrite_month_partition(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
     """Rebuild one month of the partitioned silver table from its own rows with repeated trips removed."""
     root = run_dir(spark, "overwrite_month_partition")
@@ -152,3 +193,22 @@ def merged_layouts_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace(spark, "silver")
     stored = replace_table(merged, SILVER_TRIPS_MERGED, run_dir(spark, "merged_layouts_to_silver"))
     return stored.select(*merged.columns)
+
+
+def zone_pair_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, median minutes and median distance between each pickup and drop-off zone, over both layouts.
+
+    Minutes count only where both times are known and the drop-off is not before
+    the pickup; they are wall-clock differences. A null zone is a zone of its own.
+    """
+    seconds = (F.col("dropoff_time") - F.col("pickup_time")).cast("interval second").cast("decimal(18,6)").cast("double")
+    minutes = F.when(F.col("dropoff_time") >= F.col("pickup_time"), seconds / 60)
+    return (
+        merged_silver_rows(spark, data_dir)
+        .groupBy("PULocationID", "DOLocationID")
+        .agg(
+            F.count("*").alias("trips"),
+            F.median(minutes).alias("median_minutes"),
+            F.median("trip_distance").alias("median_distance"),
+        )
+    )

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+"""How the catalog lists the partition of null values."""
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -31,6 +35,8 @@ def _ddl(schema: StructType) -> str:
 
 
 def _literal(value) -> str:
+    if value is None:
+        return "null"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value)
@@ -52,11 +58,32 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 
 def _point_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by) -> None:
+    """Let ``name`` stand for the files at ``path``.
+
+    The new table is built under a name of its own and takes the old one's place
+    by renaming; if that fails, the old table gets its name back.
+    """
+    mark = uuid.uuid4().hex[:8]
+    fresh, former = f"{name}_new_{mark}", f"{name}_old_{mark}"
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING parquet{parts} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE TABLE {_quote(fresh)} ({_ddl(schema)}) USING parquet{parts} LOCATION {_literal(path)}")
     if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {_quote(fresh)} RECOVER PARTITIONS")
+    replaces = spark.catalog.tableExists(name)
+    if replaces:
+        _rename(spark, name, former)
+    try:
+        _rename(spark, fresh, name)
+    except Exception:
+        if replaces:
+            _rename(spark, former, name)
+        raise
+    if replaces:
+        spark.sql(f"DROP TABLE {_quote(former)}")
+
+
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(to)}")
 
 
 def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> DataFrame:
@@ -66,7 +93,9 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> DataF
     error while computing or writing ``df`` leaves the old table untouched.
     """
     path = version_path(root, name)
-    writer = df.write.format("parquet").mode("errorifexists")
+    # Rebalancing gathers each partition's rows in few tasks, and still splits large partitions.
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -87,20 +116,19 @@ def _rewrite(spark: SparkSession, name: str, hit: Column, change, root: str) ->
     """Apply ``change`` to the table, rewriting only partitions that hold rows where ``hit`` is true.
 
     The affected partitions are found with one distinct over the partition
-    columns (one row per partition). An unpartitioned table, or a change that
-    reaches the null partition, is rewritten whole as a new version.
+    columns (one row per partition; null is a partition like any other). An
+    unpartitioned table is rewritten whole as a new version.
     """
     table = spark.table(name)
     parts = partition_columns(spark, name)
     if parts:
         affected = [r.asDict() for r in table.where(hit).select(*parts).distinct().collect()]
-        if all(v is not None for spec in affected for v in spec.values()):
-            for spec in affected:
-                match = F.lit(True)
-                for column, value in spec.items():
-                    match = match & (F.col(column) == value)
-                replace_partition(change(table.where(match)), name, spec, root)
-            return spark.table(name)
+        for spec in affected:
+            match = F.lit(True)
+            for column, value in spec.items():
+                match = match & F.col(column).eqNullSafe(F.lit(value))
+            replace_partition(change(table.where(match)), name, spec, root)
+        return spark.table(name)
     return replace_table(change(table), name, root, parts)
 
 
@@ -146,7 +174,7 @@ def replace_partition(df: DataFrame, name: str, spec: dict, root: str) -> DataFr
     df.drop(*spec.keys()).write.format("parquet").mode("errorifexists").save(path)
     clause = ", ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
     existing = {tuple(p.split("/")) for (p,) in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
-    wanted = tuple(f"{k}={v}" for k, v in spec.items())
+    wanted = tuple(f"{k}={NULL_PARTITION if v is None else v}" for k, v in spec.items())
     if wanted in existing:
         spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({clause}) SET LOCATION {_literal(path)}")
     else:

@@ -3,9 +3,8 @@
 Line 1 of each file is its header, naming the columns in the file's own
 order. Headers are reduced to one row per file (column positions and width)
 and joined to the body lines, so per-line work is a split and a lookup by
-position. The header side has one row per file; it is broadcast after its row count
-is checked, and otherwise joined by a shuffle in which adaptive execution
-splits the partitions of very large files.
+position. The header side has one row per file. Adaptive execution chooses the
+join from its measured size and splits the partitions of very large files.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.functions.text import csv_fields, is_blank, strip_cr, unquote
-from tripstack.operators.joins import broadcast_if_small
 
 # Columns of a trip CSV drop and their types, in export order.
 TRIP_CSV_COLUMNS = (
@@ -63,7 +61,7 @@ def classify_csv_lines(lines: DataFrame, columns=TRIP_CSV_COLUMNS) -> DataFrame:
     body = lines.where(F.col("line_no") > 1).select(
         "source_file", "line_no", "line", strip_cr(F.col("line")).alias("text")
     )
-    joined = body.join(broadcast_if_small(csv_headers(lines, columns)), "source_file")
+    joined = body.join(csv_headers(lines, columns), "source_file")
     with_fields = joined.withColumn("fields", csv_fields("text"))
     kind = (
         F.when(is_blank("text"), "blank")

@@ -62,7 +62,7 @@ def stream_daily_stats(
     stats = daily_stats(enrich_trips(spark.readStream.schema(schema).parquet(source))).select(*GOLD_COLUMNS)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
     writer = (
         stats.writeStream.outputMode("complete")
