@@ -14,6 +14,7 @@ import json
 import os
 import unicodedata
 from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tripstack.llm.storage import read_table
 from tripstack.llm.words import row_slices
 
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 300_000
 """Encoded chunks of text that a Python worker remembers. Frequent ones come early; the rest is encoded each time."""
 
 
@@ -153,6 +154,8 @@ class Encoder(dict):
 
     def spell(self, word: str) -> list[int]:
         """Ids of one word of the split pattern."""
+        if len(self.automaton.table) > CACHED_CHUNKS:
+            self.automaton.table.clear()
         letters = "".join([self.letters[b] for b in word.encode()])
         return self.automaton.encode(letters + self.suffix, len(letters))
 
@@ -210,12 +213,21 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.mapInArrow(_encode(tokenizer, at), f"{schema}, token_ids array<int>")
 
 
+@cache
+def _labels(path: str) -> np.ndarray:
+    """The label of every id; all that decoding needs to hold."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = np.full(max(ids.values()) + 1, "", dtype=object)
+    for label, i in ids.items():
+        names[i] = label
+    return names
+
+
 def _decode(path: str, ids_at: int):
     def run(batches):
-        ids = encoder(path).ids
-        names = np.full(max(ids.values()) + 1, "", dtype=object)
-        for label, i in ids.items():
-            names[i] = label
+        names = _labels(path)
         for batch in batches:
             texts = [
                 None if x is None else " ".join(names[x.to_numpy(zero_copy_only=False)].tolist())

@@ -153,7 +153,7 @@ def train(toxic: list[str], ordinary: list[str]) -> Model:
     try:
         samples = [plain(t).encode()[:4000] for t in ordinary]
         ordinary_text = zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
-    except zstandard.ZstdError:  # too little text to choose from: take it as it is
+    except (zstandard.ZstdError, ValueError):  # too little text to choose from: take it as it is
         ordinary_text = ordinary_text[:ORDINARY_BYTES]
     cut_t, cut_o = len(toxic) * 3 // 4, len(ordinary) * 3 // 4
     passages = telling_passages(toxic[:cut_t], ordinary[:cut_o])
