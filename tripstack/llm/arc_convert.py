@@ -159,9 +159,10 @@ def _write_warcs(root: str):
         name, count = f"{uuid.uuid4().hex}.warc.gz", 0  # a repeated task writes a file of its own
         with fs.open_output_stream(posixpath.join(base, name), compression=None) as out:
             for batch in (b for part in ([first], batches) for b in part):
-                for i in range(batch.num_rows):
-                    out.write(gzip.compress(warc_record(batch.slice(i, 1).to_pylist()[0]), 3, mtime=0))
-                    count += 1
+                for start in range(0, batch.num_rows, 64):
+                    for row in batch.slice(start, 64).to_pylist():
+                        out.write(gzip.compress(warc_record(row), 1, mtime=0))
+                        count += 1
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([count])], ["file", "records"])
 
     return run

@@ -101,8 +101,8 @@ def _plan(index: Index, k: int):
                 lists = np.argsort(_distances(rows, index.centres), axis=1)[:, : index.probes].astype(np.int32)
                 apart = _distances(rows, index.sample)
                 apart[part.column("vec_id").to_numpy()[:, None] == index.sample_ids[None, :]] = np.inf
-                # Twice as many vectors as asked for come below it, as lists and tests may miss a few.
-                loose = 2 * k
+                # Four times as many vectors as asked for come below it, as lists and tests may miss a few.
+                loose = 4 * k
                 cutoff = np.full(len(rows), np.inf)
                 if apart.shape[1] > loose:
                     cutoff = np.partition(apart, loose, axis=1)[:, loose]
