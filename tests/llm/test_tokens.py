@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tripstack.llm.bpe import decode_ids, default_tokenizer, encode_texts, encoder
+from tripstack.llm.bpe import decode_ids, default_tokenizer, encode_and_decode, encode_texts, encoder
 from tripstack.llm.token_files import TokenFile, TokenWriter, token_checksums, write_token_files
 
 LIBRARY = Tokenizer.from_file(default_tokenizer())
@@ -33,6 +33,12 @@ def test_encode_and_decode(spark):
         assert row.decoded_text == LIBRARY.decode(row.token_ids, skip_special_tokens=False)
 
 
+def test_both_steps_at_once(spark):
+    df = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    found = {r.doc_id: (r.token_ids, r.decoded_text) for r in encode_and_decode(df, default_tokenizer()).collect()}
+    assert found == {i: (ids_of(t), LIBRARY.decode(ids_of(t), skip_special_tokens=False)) for i, t in enumerate(ODD)}
+
+
 @pytest.mark.parametrize("vocabulary", [2, 9, 256, 49_408, 70_000])
 def test_packed_file_random_access(vocabulary):
     ids = np.random.default_rng(0).integers(0, vocabulary, 1000).astype(np.uint32)

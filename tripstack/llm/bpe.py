@@ -251,6 +251,22 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.mapInArrow(_decode(tokenizer, encoded.columns.index("token_ids")), f"{schema}, decoded_text string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with token_ids and decoded_text in place of text, as the two steps give them.
+
+    Both steps share a Python worker, which takes half the memory of one after the other.
+    """
+    docs = docs.drop("token_ids", "decoded_text")
+    kept = [f for f in docs.schema.fields if f.name != "text"]
+    names = [*(f.name for f in kept), "token_ids"]
+    encode, decode = _encode(tokenizer, docs.columns.index("text")), _decode(tokenizer, len(kept))
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+    return docs.mapInArrow(
+        lambda batches: decode(batch.select(names) for batch in encode(batches)),
+        f"{schema}token_ids array<int>, decoded_text string",
+    )
+
+
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -259,8 +275,7 @@ def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
 def encoded_document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and a digest of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, default_tokenizer()).drop("text")
-    return decode_ids(encoded, default_tokenizer()).select(
+    return encode_and_decode(docs, default_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
