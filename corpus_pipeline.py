@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.llm.bpe import decode_ids, default_tokenizer, encode_texts
+from tripstack.llm.bpe import default_tokenizer, encode_and_decode
 from tripstack.llm.mixing import MIX, mix_sources, quality_weights
 from tripstack.llm.near_dedup import near_duplicates
 from tripstack.llm.storage import new_run, read_table, stored
@@ -58,8 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the text that they decode to."""
-    encoded = encode_texts(docs.select("doc_id", "source", "text"), default_tokenizer()).drop("text")
-    decoded = decode_ids(encoded, default_tokenizer())
+    decoded = encode_and_decode(docs.select("doc_id", "source", "text"), default_tokenizer())
     return decoded.select("doc_id", "source", "token_ids", F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
