@@ -81,6 +81,12 @@ def header(head: bytes, name: str) -> str | None:
     return found.group(1).decode("utf-8", "replace").strip() if found else None
 
 
+def record_number(head: bytes, id_header: str) -> int | None:
+    """The whole number in the header line ``id_header``, or None where there is none."""
+    number = header(head, id_header)
+    return int(number) if number and re.fullmatch(r"-?[0-9]+", number) else None
+
+
 RECORDS = "id long, url string, date string, head binary, payload binary, digest string"
 
 
@@ -90,9 +96,8 @@ def _read_arcs(id_header: str):
             for content in batch.column("content"):
                 rows, held = [], 0
                 for r in parse_arc(content.as_buffer().to_pybytes()) if content.is_valid else ():
-                    number = header(r.head, id_header)
-                    known = int(number) if number and number.lstrip("-").isdigit() else None
-                    rows.append((known, r.url, r.date, r.head, r.payload, hashlib.sha256(r.payload).hexdigest()))
+                    number = record_number(r.head, id_header)
+                    rows.append((number, r.url, r.date, r.head, r.payload, hashlib.sha256(r.payload).hexdigest()))
                     held += len(r.payload)
                     if held > SLICE_BYTES:
                         yield _record_batch(rows)
@@ -174,7 +179,8 @@ def convert_archives(archives: DataFrame, folder: str, id_header: str, least_byt
     Returns one row per file written: file and records. Of records with equal
     payloads of at least ``least_bytes`` bytes, the one with the smallest number
     in the HTTP header ``id_header`` becomes a response and the others revisits
-    of it; records without such a number are stored in full. A null content has
+    of it; records without such a number are stored in full, as are all records
+    that share the smallest number. A null content has
     no records; a file that is not a whole ARC file fails the job.
     """
     records = archives.select("content").mapInArrow(_read_arcs(id_header), RECORDS)
@@ -182,9 +188,10 @@ def convert_archives(archives: DataFrame, folder: str, id_header: str, least_byt
     large = stored(short.where("id is not null"), folder, "digests").where(F.col("size") >= least_bytes).drop("size")
     firsts = large.groupBy("digest").agg(F.min(F.struct("id", "url")).alias("first"))
     again = large.join(firsts, "digest").where("id != first.id").select(
-        F.col("id").alias("copy"), F.col("first.id").alias("first_id"), F.col("first.url").alias("first_url")
+        F.col("id").alias("copy"), F.col("digest").alias("held"), F.col("first.id").alias("first_id"), F.col("first.url").alias("first_url")
     )
-    planned = records.join(again.dropDuplicates(["copy"]), F.col("id") == F.col("copy"), "left").drop("copy")
+    same = (F.col("id") == F.col("copy")) & (F.col("digest") == F.col("held"))
+    planned = records.join(again.dropDuplicates(["copy", "held"]), same, "left").drop("copy", "held")
     files = planned.mapInArrow(_write_warcs(qualified_uri(archives.sparkSession, f"{folder}/warc")), "file string, records long")
     return stored(files, folder, "files")
 
@@ -217,7 +224,7 @@ def _read_back(root: str, id_header: str):
                         rows.append(
                             {
                                 "record_id": fields["warc-record-id"],
-                                "id": int(header(head, id_header) or -1),
+                                "id": record_number(head, id_header),
                                 "payload_bytes": int(fields["warc-refers-to-payload-length"]) if revisit else len(payload),
                                 "payload_digest": fields["warc-payload-digest"].removeprefix("sha256:")
                                 if revisit
