@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -10,7 +11,9 @@ from tripstack.operators.daily import GOLD_COLUMNS, daily_stats
 from tripstack.operators.downloads import landing_plan
 from tripstack.operators.enrich import enrich_trips
 from tripstack.operators.telemetry import route_events
+from tripstack.plans.downloads import run_landing
 from tripstack.sinks.files import land_objects
+from tripstack.sources.files import scan_csv
 from tripstack.streaming.telemetry import read_index_store, route_stream, stream_events
 from tripstack.streaming.trips import ingest_incremental, latest_snapshot, stream_daily_stats
 
@@ -80,7 +83,7 @@ def test_landing_writes_each_key_once_and_never_replaces(spark, scratch):
     )
     lake = spark.createDataFrame([("nyc-taxi/known.parquet",)], "object_key string")
     bucket = f"{scratch}/bucket"
-    first = {r.response_id: r for r in land_objects(landing_plan(responses, lake), bucket).collect()}
+    first = {r.response_id: r for r in run_landing(spark, responses, lake, bucket, f"{scratch}/first").collect()}
     assert {k: (r.status, r.bytes, r.error) for k, r in first.items()} == {
         1: ("landed", 3, None),
         2: ("skipped", None, None),
@@ -93,11 +96,23 @@ def test_landing_writes_each_key_once_and_never_replaces(spark, scratch):
     with open(os.path.join(bucket, "nyc-taxi", "a.parquet"), "rb") as f:
         assert f.read() == b"AAA"
     assert not os.path.exists(os.path.join(bucket, "nyc-taxi", "known.parquet"))
-    again = {r.response_id: r.status for r in land_objects(landing_plan(responses, lake), bucket).collect()}
+    again = {r.response_id: r.status for r in run_landing(spark, responses, lake, bucket, f"{scratch}/again").collect()}
     assert again[1] == "skipped" and again[7] == "skipped"
+    # A task that is repeated after it stored its objects reports them as its own.
+    repeated = {r.response_id: r for r in land_objects(landing_plan(responses, lake), bucket).collect()}
+    assert repeated == first
     assert sorted(os.listdir(os.path.join(bucket, "nyc-taxi"))) == ["a.parquet", "f.csv"]
 
 
+def test_csv_columns_are_found_by_name(spark, scratch):
+    with open(os.path.join(scratch, "swapped.csv"), "w") as f:
+        f.write("b,other,a\n1,x,one\n2,y,two\n")
+    rows = scan_csv(spark, f"{scratch}/swapped.csv", "a string, b int").collect()
+    assert [tuple(r) for r in rows] == [("one", 1), ("two", 2)]
+    with pytest.raises(ValueError, match="no column c"):
+        scan_csv(spark, f"{scratch}/swapped.csv", "a string, c int")
+
+
 def test_manifest_to_bronze_lands_file_urls(spark, scratch):
     from tripstack.plans.downloads import run_manifest_to_bronze
 
@@ -111,7 +126,7 @@ def test_manifest_to_bronze_lands_file_urls(spark, scratch):
     body = f"{one}\r\n  {two}  \n\n{one}\n# note à revoir\n{gone}\n"
     manifests = spark.createDataFrame([(1, body)], "manifest_id bigint, body string")
     lake = spark.createDataFrame([], "object_key string")
-    report = run_manifest_to_bronze(spark, manifests, lake, f"{scratch}/run", fetch_tasks=2)
+    report = run_manifest_to_bronze(spark, manifests, lake, f"{scratch}/run", fetch_tasks=2, schemes=("file",))
     statuses = sorted((r.url, r.status) for r in report.collect())
     assert statuses == sorted(
         [(one, "landed"), (two, "landed"), (one, "skipped"), ("# note à revoir", "failed"), (gone, "failed")]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstack.operators.downloads import landing_plan, pending_downloads as pending
 from tripstack.plans.common import raw_table
 from tripstack.session import run_dir
-from tripstack.sinks.files import land_objects, qualified_uri
+from tripstack.sinks.files import land_objects, present_keys, qualified_uri
 from tripstack.sources.manifests import manifest_urls as urls_of, split_lines
 
 
@@ -25,9 +25,14 @@ def run_landing(spark: SparkSession, responses: DataFrame, lake_objects: DataFra
     """Land successful bodies under the bucket and store one status row per attempt at ``report``.
 
     The status rows are written once and read back, so the landing side
-    effects run exactly once per call however often the result is read.
+    effects run exactly once per call however often the result is read. Keys
+    that the bucket holds beforehand are recorded next to the report and skipped.
     """
-    landed = land_objects(landing_plan(responses, lake_objects), qualified_uri(spark, bucket))
+    uri, before = qualified_uri(spark, bucket), f"{report.rstrip('/')}-before"
+    planned = landing_plan(responses, lake_objects).where("status = 'landed'")
+    present_keys(planned, uri).write.mode("errorifexists").parquet(before)
+    listed = lake_objects.select("object_key").union(spark.read.schema("object_key string").parquet(before))
+    landed = land_objects(landing_plan(responses, listed), uri)
     landed.write.mode("errorifexists").parquet(report)
     return spark.read.parquet(report)
 
@@ -59,7 +64,7 @@ def run_manifest_to_bronze(
     lake_objects: DataFrame,
     root: str,
     fetch_tasks: int = 64,
-    schemes=("http", "https", "file"),
+    schemes=("http", "https"),
 ) -> DataFrame:
     """Expand manifests into URLs, fetch each once, land new files in ``root/bucket``, report every attempt.
 

@@ -79,6 +79,25 @@ def _safe_key(key: str | None) -> bool:
 # the task means executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
+def present_keys(keys: DataFrame, root_uri: str) -> DataFrame:
+    """Those values of the column object_key that name an object under ``root_uri``; looked up on the executors."""
+
+    def look_up(batches):
+        import numpy as np
+        import pyarrow.fs as pafs
+
+        fs, base = open_filesystem(root_uri)
+        for pdf in batches:
+            found = [
+                _safe_key(key) and fs.get_file_info(posixpath.join(base, key)).type != pafs.FileType.NotFound
+                for key in pdf["object_key"]
+            ]
+            yield pdf[np.array(found, dtype=bool)]
+
+    return keys.select("object_key").mapInPandas(look_up, "object_key string")
+
+
 LANDING_SCHEMA = "response_id bigint, url string, object_key string, status string, bytes bigint, error string"
 
 
@@ -86,9 +105,11 @@ def land_objects(plan: DataFrame, root_uri: str) -> DataFrame:
     """Store the body of every row planned as 'landed' under ``root_uri/object_key``.
 
     Runs on the executors. A body is written to a temporary name and renamed
-    into place, so readers never see half an object; an object that already
-    exists is never replaced and its row becomes 'skipped' (a rerun lands
-    nothing). Returns one status row per input row: bytes is the stored length
+    into place, so readers never see half an object, and no object is ever
+    replaced. Plan only keys that the bucket lacks (:func:`present_keys` finds
+    the others): an object that is there nevertheless was stored by an earlier
+    attempt of the same task, before its executor was lost, and counts as
+    landed. Returns one status row per input row: bytes is the stored length
     of landed bodies. Rows must carry response_id, url, object_key, status,
     content and error.
     """
@@ -108,14 +129,12 @@ def land_objects(plan: DataFrame, root_uri: str) -> DataFrame:
                     status.append("failed"), size.append(None), error.append("unsafe object key")
                     continue
                 target = posixpath.join(base, key)
-                if fs.get_file_info(target).type != pafs.FileType.NotFound:
-                    status.append("skipped"), size.append(None), error.append(err)
-                    continue
-                fs.create_dir(posixpath.dirname(target), recursive=True)
-                temp = posixpath.join(posixpath.dirname(target), f".{posixpath.basename(target)}.{uuid.uuid4().hex}.tmp")
-                with fs.open_output_stream(temp) as out:
-                    out.write(bytes(body))
-                fs.move(temp, target)
+                if fs.get_file_info(target).type == pafs.FileType.NotFound:
+                    fs.create_dir(posixpath.dirname(target), recursive=True)
+                    temp = posixpath.join(posixpath.dirname(target), f".{posixpath.basename(target)}.{uuid.uuid4().hex}.tmp")
+                    with fs.open_output_stream(temp) as out:
+                        out.write(bytes(body))
+                    fs.move(temp, target)
                 status.append("landed"), size.append(len(body)), error.append(err)
             yield pd.DataFrame(
                 {

@@ -11,12 +11,18 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField,
 # Shipped with the task so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_HELD = 8
+"""Downloaded bodies that a worker holds before it hands them on."""
+
 
 def fetch_urls(
-    df: DataFrame, url_col: str = "url", timeout: float = 60.0, schemes=("http", "https", "file")
+    df: DataFrame, url_col: str = "url", timeout: float = 60.0, schemes=("http", "https")
 ) -> DataFrame:
     """Append status_code, content and error after one GET of each row's URL.
 
+    Only URLs of the given ``schemes`` are fetched. ``file`` is not among them
+    unless asked for, since it would copy files of the executors' machines.
+
     HTTP errors keep their status and body; transport failures, unsupported
     schemes and text that is not a URL give a null status, no body and an
     error text, so every row comes back as a result. Spread rows over tasks
@@ -38,7 +44,8 @@ def fetch_urls(
         import urllib.parse
         import urllib.request
 
-        for pdf in batches:
+        # A few rows at a time, so that a worker never holds the bodies of a whole batch.
+        for pdf in (b.iloc[i : i + ROWS_HELD] for b in batches for i in range(0, len(b), ROWS_HELD)):
             status, content, error = [], [], []
             for url in pdf[url_col]:
                 scheme = urllib.parse.urlparse(url).scheme.lower() if isinstance(url, str) else ""

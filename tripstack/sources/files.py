@@ -7,7 +7,7 @@ reader, so a job that needs two columns reads two columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,11 +39,20 @@ def scan_parquet(
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Read CSV files that start with a header line, under a declared schema (no inference)."""
-    reader = spark.read.schema(schema).option("header", "true")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    """Read CSV files that start with a header line, under a declared schema (no inference).
+
+    Columns are found by their names in the header, in any order; those that the
+    schema does not name are left out. All files at ``path`` share one header. A
+    declared column that the header lacks raises.
+    """
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    reader = spark.read.options(**options).option("header", "true")
+    found = reader.option("inferSchema", "false").csv(path).columns
+    declared = {field.name: field for field in schema}
+    if missing := declared.keys() - set(found):
+        raise ValueError(f"no column {', '.join(sorted(missing))} in the header of {path}")
+    in_file = StructType([declared.get(name, StructField(name, StringType())) for name in found])
+    return reader.option("enforceSchema", "false").schema(in_file).csv(path).select(*declared)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
