@@ -34,6 +34,8 @@ CASES = [
     (telemetry.index_time_histogram, duckdb_sql.INDEX_TIME_HISTOGRAM),
     (telemetry.container_cpu_hourly, duckdb_sql.CONTAINER_CPU_HOURLY),
     (telemetry.postgres_error_logs, duckdb_sql.POSTGRES_ERROR_LOGS),
+    (telemetry.container_silences, duckdb_sql.CONTAINER_SILENCES),
+    (silver.silver_column_profile, duckdb_sql.SILVER_COLUMN_PROFILE),
     (telemetry_tag_and_route, duckdb_sql.ROUTED_EVENTS),
     (telemetry_index_store_scan, duckdb_sql.METRICBEAT_EVENTS_MARCH_2024),
 ]

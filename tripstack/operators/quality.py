@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
 
 from tripstack.functions.times import wallclock
 from tripstack.functions.trips import computed_total
@@ -69,3 +70,40 @@ def out_of_period(enriched: DataFrame) -> DataFrame:
             F.max(F.when(F.col("outside"), F.col("trip_date"))).alias("last_out"),
         )
     )
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: missing and exact distinct values, and the range of numbers or times.
+
+    Texts count as different when any character differs, numbers by value. Every
+    value is first counted under its column, with partial sums before the
+    shuffle, so a value that fills a column costs one row per map partition.
+    """
+    cells = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        number = value.cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        is_time = isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType))
+        # Adding zero turns minus zero into zero, which is the same number.
+        text = (value + F.lit(0).cast(field.dataType) if isinstance(field.dataType, FractionalType) else value).cast("string")
+        cells.append(
+            F.struct(
+                F.lit(field.name).alias("column"),
+                text.alias("value"),
+                number.alias("number"),
+                (value if is_time else F.lit(None)).cast("timestamp_ntz").alias("time"),
+            )
+        )
+    counted = (
+        df.select(F.inline(F.array(*cells))).groupBy("column", "value", "number", "time").agg(F.count("*").alias("rows"))
+    )
+    found = counted.groupBy("column").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+    names = df.sparkSession.createDataFrame([(name,) for name in df.columns], "column string")
+    return names.join(found, "column", "left").fillna(0, ["nulls", "distinct_values"])

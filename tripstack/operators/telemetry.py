@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions.events import index_name, index_pattern_to_like, tag_if_image_matches
@@ -89,3 +89,54 @@ def error_logs(df: DataFrame, tag: str = POSTGRES_TAG, needle: str = "ERROR:") -
     return df.where(F.array_contains("tags", tag) & F.col("message").contains(needle)).select(
         "event_time", "index", F.col("container.name").alias("container_name"), "message"
     )
+
+
+def container_silences(df: DataFrame, pattern: str = "metricbeat-*") -> DataFrame:
+    """Per container: first and last event time, and the longest stretch between two neighbouring events.
+
+    Of equally long stretches the earliest counts; a container whose events all
+    have one time has none. Stretches are found within each UTC hour first and
+    then between the hours that hold events, so the work on a container with very
+    many events is spread, and its last step sees one row per hour.
+    """
+    name, hour = F.col("container.name").alias("container_name"), utc_hour("event_time").alias("hour")
+    times = (
+        df.where(F.col("index").like(index_pattern_to_like(pattern)) & F.col("container.name").isNotNull())
+        .select(name, hour, "event_time")
+        .distinct()
+    )
+
+    def longest(start: str, end: str) -> Column:
+        begin, length = F.unix_micros(start), F.unix_micros(end) - F.unix_micros(start)
+        stretch = F.struct(
+            length.alias("length"), (-begin).alias("earliness"), F.col(start).alias("from"), F.col(end).alias("until")
+        )
+        return F.max(F.when(F.col(start).isNotNull(), stretch))
+
+    in_hour = Window.partitionBy("container_name", "hour").orderBy("event_time")
+    hours = (
+        times.withColumn("previous", F.lag("event_time").over(in_hour))
+        .groupBy("container_name", "hour")
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            longest("previous", "event_time").alias("within"),
+        )
+    )
+    by_hour = Window.partitionBy("container_name").orderBy("hour")
+    return (
+        hours.withColumn("before", F.lag("last").over(by_hour))
+        .groupBy("container_name")
+        .agg(
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+            F.greatest(F.max("within"), longest("before", "first")).alias("silence"),
+        )
+        .select(
+            "container_name",
+            "first_seen",
+            "last_seen",
+            F.col("silence").getField("from").alias("silent_from"),
+            F.col("silence").getField("until").alias("silent_until"),
+        )
+    )

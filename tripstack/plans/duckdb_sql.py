@@ -255,3 +255,34 @@ FROM ({ROUTED_EVENTS}) WHERE "index" LIKE 'metricbeat-%' AND event.dataset = 'do
 POSTGRES_ERROR_LOGS = f"""
 SELECT event_time, "index", container.name AS container_name, message
 FROM ({ROUTED_EVENTS}) WHERE list_contains(tags, 'postgres_logs') AND contains(message, 'ERROR:')"""
+
+CONTAINER_SILENCES = f"""
+WITH e AS (SELECT container.name AS container_name, event_time FROM ({ROUTED_EVENTS})
+           WHERE "index" LIKE 'metricbeat-%' AND container.name IS NOT NULL),
+     g AS (SELECT *, lag(event_time) OVER (PARTITION BY container_name ORDER BY event_time) AS previous FROM e),
+     s AS (SELECT * FROM g WHERE previous < event_time
+           QUALIFY row_number() OVER (PARTITION BY container_name ORDER BY event_time - previous DESC, previous) = 1),
+     seen AS (SELECT container_name, min(event_time) AS first_seen, max(event_time) AS last_seen FROM e GROUP BY ALL)
+SELECT container_name, first_seen, last_seen, s.previous AS silent_from, s.event_time AS silent_until
+FROM seen LEFT JOIN s USING (container_name)"""
+
+
+def _profile(column: str) -> str:
+    number = column in _NUMBER_COLUMNS
+    time = column in ("pickup_time", "dropoff_time", "trip_date")
+    low, high = f"min({column})", f"max({column})"
+    return f"""
+SELECT '{column}' AS "column", count(*) - count({column}) AS nulls, count(DISTINCT {column}) AS distinct_values,
+       CAST({low if number else 'NULL'} AS DOUBLE) AS min_number, CAST({high if number else 'NULL'} AS DOUBLE) AS max_number,
+       CAST({low if time else 'NULL'} AS TIMESTAMP) AS first_time, CAST({high if time else 'NULL'} AS TIMESTAMP) AS last_time
+FROM silver"""
+
+
+_NUMBER_COLUMNS = (
+    "VendorID passenger_count trip_distance PULocationID DOLocationID payment_type fare_amount tip_amount "
+    "tolls_amount total_amount pickup_month pickup_year"
+).split()
+
+SILVER_COLUMN_PROFILE = f"WITH silver AS ({SILVER_TRIPS})" + " UNION ALL ".join(
+    _profile(column) for column in _SILVER_COLUMNS.split(", ")
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripstack.functions.trips import computed_total
 from tripstack.operators.dedupe import deduplicate_trips as dedupe_rows
 from tripstack.operators.enrich import enrich_trips, merge_trip_layouts
+from tripstack.operators.quality import profile_columns
 from tripstack.plans.common import namespace, raw_table
 from tripstack.session import run_dir
 from tripstack.sinks.files import export_trips_csv as write_trips_csv
@@ -212,3 +213,8 @@ def zone_pair_travel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.median("trip_distance").alias("median_distance"),
         )
     )
+
+
+def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the silver trips: missing and distinct values, and the range of its numbers or times."""
+    return profile_columns(silver_rows(spark, data_dir))

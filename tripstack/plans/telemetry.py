@@ -42,3 +42,8 @@ def container_cpu_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def postgres_error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error log lines of postgres-tagged containers."""
     return telemetry.error_logs(routed_events(spark, data_dir))
+
+
+def container_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per container: when it was first and last seen, and its longest time without a metric event."""
+    return telemetry.container_silences(routed_events(spark, data_dir))
