@@ -1,10 +1,12 @@
 """CSV drop parsing against a plain-Python re-implementation of the same rules, line by line."""
 
+import os
+
 import pytest
 
 from tests.test_functions import split_outside_quotes
 from tripstack.functions.text import csv_fields, unquote
-from tripstack.sources.csv_drops import TRIP_CSV_COLUMNS, parse_csv_records, rejected_csv_lines
+from tripstack.sources.csv_drops import TRIP_CSV_COLUMNS, parse_csv_records, rejected_csv_lines, store_csv_lines
 
 
 def _strip_cr(s):
@@ -87,3 +89,20 @@ def test_wide_and_unclosed_lines(spark):
     assert [len(f) for f in fields] == [20_000, 40_001, 2, 2]
     assert fields[0][0] == '"a,b"' and fields[2] == ["x", '"12.5'] and fields[3] == ['"a,b"', "c"]
     assert lines.where("line like 'x%'").select(unquote(csv_fields("line")[1])).first()[0] == '"12.5'
+
+
+def test_lines_of_csv_files_are_numbered_across_blocks(spark, scratch):
+    # Made up for this test: one file that is read in many blocks, one short file with a blank line.
+    texts = {"a/long name+1.csv": [f"{i},x\r" for i in range(5000)], "b.CSV": ["h", "", "last"]}
+    os.makedirs(f"{scratch}/bucket/a")
+    for key, lines in texts.items():
+        with open(f"{scratch}/bucket/{key}", "w", newline="") as out:
+            out.write("".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        stored = store_csv_lines(spark, f"{scratch}/bucket", f"{scratch}/lines")
+        got = {(r.source_file, r.line_no, r.line) for r in stored.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(key, n, line) for key, lines in texts.items() for n, line in enumerate(lines, 1)}

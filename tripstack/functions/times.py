@@ -37,6 +37,11 @@ def wallclock(text: Column | str) -> Column:
     return F.when(core != "", core.try_cast("timestamp_ntz"))
 
 
+def year_first(text: Column | str) -> Column:
+    """Rewrite a leading month/day/year date as year-month-day; any other text stays as it is."""
+    return F.regexp_replace(_col(text), r"^(\s*)(\d{1,2})/(\d{1,2})/(\d{4})(?!\d)", "$1$4-$2-$3")
+
+
 def as_wallclock(c: Column | str, data_type: DataType) -> Column:
     """Turn a time column of any stored type into a wall-clock ``timestamp_ntz``."""
     c = _col(c)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.operators.enrich import enrich_trips
+from tripstack.functions.times import year_first
+from tripstack.operators.dedupe import deduplicate_trips
+from tripstack.operators.enrich import MERGED_TRIP_SCHEMA, enrich_trips, merge_trip_layouts
 from tripstack.plans.common import namespace, raw_table
 from tripstack.session import run_dir
 from tripstack.sinks.files import write_per_object
-from tripstack.sinks.tables import replace_table
+from tripstack.sinks.tables import replace_table, row_count
 from tripstack.sources.csv_drops import (
     TRIP_CSV_COLUMNS,
     classify_csv_lines,
@@ -17,12 +21,27 @@ from tripstack.sources.csv_drops import (
     parse_csv_records,
     rejected_csv_lines,
     rejects,
+    store_csv_lines,
     typed_records,
 )
+from tripstack.sources.files import scan_parquet
+
+log = logging.getLogger(__name__)
 
 SILVER_CSV_TRIPS = "silver.csv_trips"
 QUARANTINE_CSV_LINES = "silver.csv_rejected_lines"
 
+TIME_TEXTS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+# What a CSV file may hold of the merged silver layout; the times come as text.
+MERGED_CSV_COLUMNS = (
+    *((name, "string") for name in TIME_TEXTS),
+    *(
+        (field.name, field.dataType.simpleString())
+        for field in MERGED_TRIP_SCHEMA
+        if field.name not in ("source_file", "pickup_time", "dropoff_time")
+    ),
+)
+
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV drop lines whose field count differs from their file header's."""
@@ -59,3 +78,29 @@ def csv_drops_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     back = spark.read.schema(schema).parquet(path)
     return back.select("target_file", "source_file", "line_no", *[F.col(n) for n, _ in TRIP_CSV_COLUMNS])
+
+
+def run_bucket_to_clean_silver(
+    spark: SparkSession, parquet_folders: list[str], csv_bucket: str, table: str, root: str
+) -> DataFrame:
+    """Build one clean silver table from landed Parquet and CSV trip files.
+
+    Each Parquet folder holds files of one layout; the CSV files lie anywhere
+    below ``csv_bucket`` and are read by their header lines. Dates may be written
+    year-month-day or month/day/year. CSV records of the wrong width go to the
+    quarantine table, and repeated trips are stored once.
+    """
+    layouts = [scan_parquet(spark, folder) for folder in parquet_folders]
+    lines = store_csv_lines(spark, csv_bucket, f"{root}/csv_lines")
+    namespace(spark, "silver")
+    classified = classify_csv_lines(lines, MERGED_CSV_COLUMNS)
+    replace_table(rejects(classified), QUARANTINE_CSV_LINES, root)
+    layouts.append(typed_records(classified, MERGED_CSV_COLUMNS))
+    same_dates = [
+        df.withColumns({name: year_first(name) for name, kind in df.dtypes if name in TIME_TEXTS and kind == "string"})
+        for df in layouts
+    ]
+    silver = deduplicate_trips(merge_trip_layouts(*same_dates))
+    stored = replace_table(silver, table, root)
+    log.info("%s holds %d rows", table, row_count(spark, table))
+    return stored.select(*silver.columns)

@@ -9,10 +9,13 @@ join from its measured size and splits the partitions of very large files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions.text import csv_fields, is_blank, strip_cr, unquote
+from tripstack.sinks.files import qualified_uri
 
 # Columns of a trip CSV drop and their types, in export order.
 TRIP_CSV_COLUMNS = (
@@ -131,3 +134,32 @@ def csv_header_columns(lines: DataFrame) -> DataFrame:
     )
     counts = lines.groupBy("source_file").agg(F.count_if(F.col("line_no") > 1).alias("rows"))
     return counts.join(header, "source_file", "left")
+
+
+def store_csv_lines(spark: SparkSession, bucket: str, path: str) -> DataFrame:
+    """Read every CSV file below ``bucket`` into numbered lines, stored at ``path``.
+
+    Returns source_file (the file's key in the bucket), line_no (from 1) and line.
+    Large files are read in blocks by many tasks; a line's number is its place in
+    its block plus the lines of the blocks before. Lines end at a line feed only,
+    so a carriage return before it stays part of the line.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[cC][sS][vV]")
+    # File paths come percent-encoded, with plus signs as they are.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    prefix = re.sub("^file:/+", "file:/", qualified_uri(spark, bucket)).rstrip("/") + "/"
+    reader.option("lineSep", "\n").text(bucket).select(
+        F.substring(F.regexp_replace(file, "^file:/+", "file:/"), len(prefix) + 1, 2**31 - 1).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    ).write.mode("errorifexists").parquet(path)
+    lines = spark.read.parquet(path)
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("source_file", "block")
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    )
+    number = F.col("place") - F.col("first_place") + F.col("lines_before") + 1
+    return lines.join(blocks, ["source_file", "block"]).select("source_file", number.alias("line_no"), "line")
