@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripstack.functions.text import object_key_for_url
 from tripstack.operators.downloads import landing_plan, pending_downloads as pending
 from tripstack.plans.common import raw_table
 from tripstack.session import run_dir
 from tripstack.sinks.files import land_objects, present_keys, qualified_uri
-from tripstack.sources.manifests import manifest_urls as urls_of, split_lines
+from tripstack.sources.fetch import fetch_urls
+from tripstack.sources.manifests import manifest_urls as urls_of, split_lines, trim_space
 
 
 def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +71,57 @@ def run_manifest_to_bronze(
     root: str,
     fetch_tasks: int = 64,
     schemes=("http", "https"),
+    mirror: DataFrame | None = None,
 ) -> DataFrame:
-    """Expand manifests into URLs, fetch each once, land new files in ``root/bucket``, report every attempt.
+    """Expand manifests into URLs, fetch each once, land new files in ``root/bucket``, report every line.
+
+    Lines count in the order of their manifests' creation. The first line whose file
+    can be had lands it; later lines for the same key, and keys that the bucket or its
+    listing holds, are skipped; everything else failed. Files already there are not
+    fetched. With a ``mirror`` (url, location), files come from its locations only.
 
     Fetched responses are stored (``root/responses``) before anything is
     planned from them, so each URL is requested once however often Spark
-    evaluates the later steps, and a lost executor re-runs no downloads.
+    evaluates the later steps, and a lost executor re-runs no stored downloads.
     """
-    from pyspark.sql import functions as F
-
-    from tripstack.sources.fetch import fetch_urls
-
-    urls = urls_of(manifests).select(
-        F.xxhash64("manifest_id", "pos").alias("response_id"), "manifest_id", "url"
+    order = [name for name in ("created_at", "manifest_id") if name in manifests.columns]
+    url = trim_space(F.col("line"))
+    known = reduce(or_, [F.lower("url").startswith(f"{s}://") for s in {"http", "https", *schemes}])
+    lines = split_lines(manifests, keep=order).select(
+        "manifest_id", "pos", url.alias("url"), F.struct(*order, "pos").alias("turn")
+    ).withColumns({"object_key": object_key_for_url("url"), "fetchable": known & ~F.col("url").endswith("/")})
+
+    bucket = qualified_uri(spark, f"{root}/bucket")
+    wanted = lines.where("fetchable").select("url", "object_key").distinct()
+    present_keys(wanted.select("object_key").distinct(), bucket).write.parquet(f"{root}/present")
+    stored = lake_objects.select("object_key").union(spark.read.parquet(f"{root}/present")).distinct()
+    wanted = wanted.join(stored, "object_key", "left_anti").select("url")
+    located = wanted.withColumn("location", F.col("url")) if mirror is None else wanted.join(mirror, "url")
+    fetch_urls(located.repartition(fetch_tasks, "url"), "location", schemes=schemes).write.parquet(f"{root}/responses")
+    responses = spark.read.parquet(f"{root}/responses").where("status_code = 200 and content is not null")
+
+    first = (
+        lines.join(responses.select("url"), "url")
+        .groupBy("object_key")
+        .agg(F.min(F.struct("turn", "url")).alias("first"))
+        .select("object_key", "first.turn", "first.url")
+    )
+    landing = first.join(responses, "url").select(
+        F.xxhash64("url").alias("response_id"), "url", "object_key", F.lit("landed").alias("status"), "content", "error"
+    )
+    land_objects(landing, bucket).write.parquet(f"{root}/landed")
+    landed = spark.read.parquet(f"{root}/landed").where("status = 'landed'").select("object_key", "bytes")
+    landed = first.select("object_key", F.col("turn").alias("landed_at")).join(landed, "object_key")
+
+    status = (
+        F.when(~F.col("fetchable"), "failed")
+        .when(F.col("stored") | (F.col("turn") > F.col("landed_at")), "skipped")
+        .when(F.col("turn") == F.col("landed_at"), "landed")
+        .otherwise("failed")
     )
-    fetched = fetch_urls(urls.repartition(fetch_tasks, "url"), schemes=schemes).withColumn(
-        "requested_at", F.current_timestamp()
+    return (
+        lines.join(stored.withColumn("stored", F.lit(True)), "object_key", "left")
+        .join(landed, "object_key", "left")
+        .withColumn("status", status)
+        .select("manifest_id", "pos", "url", "object_key", "status", F.when(F.col("status") == "landed", F.col("bytes")).alias("bytes"))
     )
-    fetched.write.mode("errorifexists").parquet(f"{root}/responses")
-    return run_landing(spark, spark.read.parquet(f"{root}/responses"), lake_objects, f"{root}/bucket", f"{root}/report")
