@@ -37,7 +37,7 @@ from tripstack.llm.byte_level import byte_level
 from tripstack.llm.storage import new_run, read_table, stored
 from tripstack.llm.words import row_slices
 
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 """Text of one run; longer runs repeat fewer pairs and take more memory."""
 
 DOC_BITS = 24
@@ -85,16 +85,14 @@ class Sides:
         most = max(len(self.a_sizes), len(self.b_sizes))
         self.written = {mark: np.array([f"{i}{mark}" for i in range(most)], dtype=object) for mark in ",|;"}
 
-    def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both sides; none where a side's tokens do not spell a space and the text."""
-        texts = [text or "" for text in texts]
-        found = []
-        for text, b in zip(texts, self.model.encode(texts, num_threads=1)):
-            spelled = f" {text}".encode()
-            a = self.encoding.encode_ordinary(f" {text}") if text else []
-            same = text and self.encoding.decode_bytes(a) == spelled == b"".join([self.b_bytes[i] for i in b])
-            found.append((a, b) if same else ([], []))
-        return found
+        if text:
+            spelled = f" {text}"
+            a, b = self.encoding.encode_ordinary(spelled), self.model.encode(text)
+            if self.encoding.decode_bytes(a) == spelled.encode() == b"".join([self.b_bytes[i] for i in b]):
+                return np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+        return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
 @cache
@@ -104,11 +102,10 @@ def sides(a_path: str, b_path: str) -> Sides:
 
 def _run_rows(both: Sides, texts: list[str | None], parts: int) -> tuple[list[tuple], list[tuple]]:
     """One run: per text its counts and written groups, and per partition its pairs and the documents that hold them."""
-    encoded = both.encode(texts)
+    encoded = [both.encode(text) for text in texts]
     n_a = np.array([len(a) for a, _ in encoded])
     n_b = np.array([len(b) for _, b in encoded])
-    a = np.array([i for ids, _ in encoded for i in ids], dtype=np.int64)
-    b = np.array([i for _, ids in encoded for i in ids], dtype=np.int64)
+    a, b = np.concatenate([a for a, _ in encoded]), np.concatenate([b for _, b in encoded])
     ends_a, ends_b = np.cumsum(both.a_sizes[a]), np.cumsum(both.b_sizes[b])
     size = int(ends_a[-1]) + 1 if len(a) else 1
     at_a, at_b = np.zeros(size, bool), np.zeros(size, bool)
@@ -135,7 +132,7 @@ def _run_rows(both: Sides, texts: list[str | None], parts: int) -> tuple[list[tu
     groups = ["".join(written[stop - n : stop])[:-1] for stop, n in zip(stops.tolist(), (n_a + n_b).tolist())]
     docs = list(zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), n_links.tolist(), groups))
 
-    ids, others = a[link_a], b[link_b]
+    ids, others = a[link_a].astype(np.int64), b[link_b]
     spread, wide = len(both.a_sizes) // parts + 1, len(both.b_sizes)
     order = (ids % parts * spread + ids // parts) * wide + others
     held, times = np.unique(order << DOC_BITS | doc_of_link, return_counts=True)
