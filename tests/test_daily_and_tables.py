@@ -9,11 +9,15 @@ from tripstack.operators.daily import daily_stats
 from tripstack.operators.dedupe import deduplicate_trips
 from tripstack.operators.enrich import enrich_trips
 from tripstack.sinks.datamart import DatamartLoadError, check_day_key, datamart_rows
+from tripstack.sinks import tables
 from tripstack.sinks.tables import (
+    StoredCountError,
+    append_counted,
     append_rows,
     delete_rows,
     describe_schema,
     ensure_namespace,
+    replace_counted,
     replace_partition,
     replace_table,
     update_rows,
@@ -155,3 +159,45 @@ def test_partitioned_delete_and_update_rewrite_only_matching_partitions(spark, e
     assert files("pickup_year is null") == unparsed
     with pytest.raises(ValueError):
         update_rows(spark, "t_pdel.trips", F.lit(True), {"pickup_month": F.lit(1)}, scratch)
+
+
+def test_writes_report_and_check_the_stored_count(spark, edge, scratch, monkeypatch):
+    ensure_namespace(spark, "t_count", f"{scratch}/ns")
+    assert replace_counted(edge.limit(0), "t_count.trips", scratch).rows == 0
+    assert replace_counted(edge.repartition(3), "t_count.trips", scratch, ("pickup_year",)).rows == len(EDGE_TRIPS)
+    assert append_counted(edge, "t_count.trips").rows == 2 * len(EDGE_TRIPS)
+    monkeypatch.setattr(tables, "row_count", lambda *_: 5)
+    with pytest.raises(StoredCountError):
+        append_counted(edge, "t_count.trips")
+
+
+def test_error_in_one_partition_leaves_all_as_they_were(spark, edge, scratch, monkeypatch):
+    ensure_namespace(spark, "t_whole", f"{scratch}/ns")
+    named = edge.withColumn("zone", F.when(F.col("pickup_month") == 1, "a b/c%").otherwise(F.col("pickup_month").cast("string")))
+    before = replace_table(named, "t_whole.trips", scratch, ("zone",)).collect()
+
+    def held():
+        return sorted(map(str, spark.table("t_whole.trips").collect()))
+
+    fails = F.when(F.col("zone") == "2", F.raise_error(F.lit("boom")).cast("double")).otherwise(0.5)
+    with pytest.raises(Exception, match="boom"):
+        update_rows(spark, "t_whole.trips", F.lit(True), {"total_amount": fails}, scratch)
+    assert held() == sorted(map(str, before))
+
+    moves, locate = [], tables._locate
+
+    def fail_at_third(*args):
+        moves.append(args)
+        if len(moves) == 3:
+            raise RuntimeError("catalog")
+        locate(*args)
+
+    monkeypatch.setattr(tables, "_locate", fail_at_third)
+    with pytest.raises(RuntimeError, match="catalog"):
+        update_rows(spark, "t_whole.trips", F.lit(True), {"total_amount": F.lit(0.5)}, scratch)
+    assert held() == sorted(map(str, before))
+    monkeypatch.setattr(tables, "_locate", locate)
+    changed = update_rows(spark, "t_whole.trips", F.lit(True), {"total_amount": F.lit(0.5)}, scratch)
+    assert [r.total_amount for r in changed.collect()] == [0.5] * len(EDGE_TRIPS)
+    assert delete_rows(spark, "t_whole.trips", F.col("zone") == "a b/c%", scratch).count() == len(EDGE_TRIPS) - 4
+    assert spark.sql("SHOW PARTITIONS t_whole.trips").count() == 3

@@ -4,8 +4,9 @@ A catalog table here is an external Parquet table. Every replacement writes a
 complete new version folder first and only then points the table at it, so a
 failed write leaves the previous version readable and a job may read the table
 it replaces. Row updates and deletes are expressed the same way (read, change,
-write a new version). Replacing one partition writes only that partition and
-moves the partition's location. Appends add files to the current version.
+write a new version); on a partitioned table one job writes all partitions that
+change, and only then do their locations move. Appends add files to the current
+version. Every write counts its rows, and fails unless the stored files hold as many.
 
 This is a single-writer scheme, not a transactional table format: two jobs
 replacing the same table at once race on the repointing step, and superseded
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +29,17 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 """How the catalog lists the partition of null values."""
 
 
+class StoredCountError(RuntimeError):
+    """A table does not hold the rows that were written to it."""
+
+
+class Written(NamedTuple):
+    """A table after a write, and how many rows it holds."""
+
+    table: DataFrame
+    rows: int
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -86,50 +100,117 @@ def _rename(spark: SparkSession, name: str, to: str) -> None:
     spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(to)}")
 
 
-def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> DataFrame:
-    """Create the table or replace its rows and schema; returns the table as now stored.
+def _counting(df: DataFrame) -> tuple[DataFrameWriter, Observation]:
+    """A writer of ``df`` that counts the rows that pass through it."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")).write, seen
 
-    The new version is written completely before the catalog changes, so an
-    error while computing or writing ``df`` leaves the old table untouched.
-    """
-    path = version_path(root, name)
+
+def _check_count(name: str, wanted: int, held: int) -> None:
+    if wanted != held:
+        raise StoredCountError(f"{name} should hold {wanted} rows, but holds {held}")
+
+
+def _save(df: DataFrame, path: str, partition_by=()) -> int:
+    """Write ``df`` as Parquet files at ``path`` and return the number of rows, checked against the files."""
     # Rebalancing gathers each partition's rows in few tasks, and still splits large partitions.
     rows = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = rows.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer, seen = _counting(rows)
+    writer.format("parquet").mode("errorifexists").partitionBy(*partition_by).save(path)
+    _check_count(path, seen.get["rows"], df.sparkSession.read.schema(df.schema).parquet(path).count())
+    return seen.get["rows"]
+
+
+def replace_counted(df: DataFrame, name: str, root: str, partition_by=()) -> Written:
+    """Create the table or replace its rows and schema.
+
+    The new version is written completely and its rows are counted before the
+    catalog changes, so an error until then leaves the old table untouched.
+    """
+    path = version_path(root, name)
+    rows = _save(df, path, partition_by)
     _point_table(df.sparkSession, name, path, df.schema, list(partition_by))
-    return df.sparkSession.table(name)
+    return Written(df.sparkSession.table(name), rows)
 
 
-def append_rows(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> DataFrame:
+    """As :func:`replace_counted`; returns the table as now stored."""
+    return replace_counted(df, name, root, partition_by).table
+
+
+def append_counted(df: DataFrame, name: str) -> Written:
     """Add rows to an existing table and keep the old ones; columns match by name."""
     spark = df.sparkSession
-    columns = spark.table(name).columns
-    df.select(*columns).write.insertInto(name)
+    before = row_count(spark, name)
+    writer, seen = _counting(df.select(*spark.table(name).columns))
+    writer.insertInto(name)
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    held = row_count(spark, name)
+    _check_count(name, before + seen.get["rows"], held)
+    return Written(spark.table(name), held)
+
+
+def append_rows(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`append_counted`; returns the table as now stored."""
+    return append_counted(df, name).table
 
 
 def _rewrite(spark: SparkSession, name: str, hit: Column, change, root: str) -> DataFrame:
     """Apply ``change`` to the table, rewriting only partitions that hold rows where ``hit`` is true.
 
     The affected partitions are found with one distinct over the partition
-    columns (one row per partition; null is a partition like any other). An
-    unpartitioned table is rewritten whole as a new version.
+    columns (one row per partition; null is a partition like any other) and
+    written by one job. An unpartitioned table is rewritten whole as a new version.
     """
     table = spark.table(name)
     parts = partition_columns(spark, name)
-    if parts:
-        affected = [r.asDict() for r in table.where(hit).select(*parts).distinct().collect()]
-        for spec in affected:
-            match = F.lit(True)
-            for column, value in spec.items():
-                match = match & F.col(column).eqNullSafe(F.lit(value))
-            replace_partition(change(table.where(match)), name, spec, root)
-        return spark.table(name)
-    return replace_table(change(table), name, root, parts)
+    if not parts:
+        return replace_table(change(table), name, root)
+    # Every partition as one text, so that the scan can tell from its partitions alone which to read.
+    partition = F.to_json(F.struct(*parts))
+    affected = table.where(hit).select(*parts, partition.alias("_partition")).distinct().collect()
+    if not affected:
+        return table
+    rows = change(table.where(partition.isin([r["_partition"] for r in affected])))
+    path = version_path(root, name, kind="p")
+    _save(rows, path, parts)
+    file = F.min("_metadata.file_path").alias("file")
+    written = spark.read.schema(rows.schema).parquet(path).groupBy(*parts).agg(file).collect()
+    folders = {tuple(r[c] for c in parts): unquote(r["file"]).rsplit("/", 1)[0] for r in written}
+    keys = [tuple(r[c] for c in parts) for r in affected]
+    _move_partitions(spark, name, {key: folders.get(key) for key in keys}, parts)
+    return spark.table(name)
+
+
+def _partition_spec(parts, key) -> str:
+    return "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(parts, key)) + ")"
+
+
+def _locate(spark: SparkSession, name: str, spec: str, folder: str | None) -> None:
+    """Let a partition stand for the files in ``folder``; without a folder it is taken from the table."""
+    table = f"ALTER TABLE {_quote(name)}"
+    if folder:
+        spark.sql(f"{table} ADD IF NOT EXISTS {spec} LOCATION {_literal(folder)}")
+        spark.sql(f"{table} {spec} SET LOCATION {_literal(folder)}")
+    else:
+        spark.sql(f"{table} DROP IF EXISTS {spec}")
+
+
+def _move_partitions(spark: SparkSession, name: str, folders: dict[tuple, str | None], parts) -> None:
+    """Move existing partitions to new folders; if the catalog fails, those moved so far go back."""
+    moved = []
+    try:
+        for key, folder in folders.items():
+            spec = _partition_spec(parts, key)
+            described = spark.sql(f"DESCRIBE EXTENDED {_quote(name)} {spec}").where("col_name = 'Location'")
+            moved.append((spec, described.first()["data_type"]))
+            _locate(spark, name, spec, folder)
+    except Exception:
+        for spec, former in moved:
+            _locate(spark, name, spec, former)
+        raise
+    finally:
+        spark.catalog.refreshTable(name)
 
 
 def update_rows(spark: SparkSession, name: str, where: Column, assignments: dict[str, Column], root: str) -> DataFrame:
@@ -170,15 +251,9 @@ def replace_partition(df: DataFrame, name: str, spec: dict, root: str) -> DataFr
     moves to the new folder.
     """
     spark = df.sparkSession
-    path = version_path(root, name, kind="p-" + "-".join(f"{k}{v}" for k, v in spec.items()))
-    df.drop(*spec.keys()).write.format("parquet").mode("errorifexists").save(path)
-    clause = ", ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
-    existing = {tuple(p.split("/")) for (p,) in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
-    wanted = tuple(f"{k}={NULL_PARTITION if v is None else v}" for k, v in spec.items())
-    if wanted in existing:
-        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({clause}) SET LOCATION {_literal(path)}")
-    else:
-        spark.sql(f"ALTER TABLE {_quote(name)} ADD PARTITION ({clause}) LOCATION {_literal(path)}")
+    path = version_path(root, name, kind="p")
+    _save(df.drop(*spec), path)
+    _locate(spark, name, _partition_spec(spec, spec.values()), path)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
