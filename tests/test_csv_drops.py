@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.test_functions import split_outside_quotes
-from tripstack.functions.text import csv_fields, unquote
+from tripstack.functions.text import as_number, csv_fields, unquote
 from tripstack.sources.csv_drops import TRIP_CSV_COLUMNS, parse_csv_records, rejected_csv_lines, store_csv_lines
 
 
@@ -106,3 +106,10 @@ def test_lines_of_csv_files_are_numbered_across_blocks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == {(key, n, line) for key, lines in texts.items() for n, line in enumerate(lines, 1)}
+
+
+def test_texts_that_read_as_numbers(spark):
+    texts = ["7", " -7.0 ", "1.5", "1d", "NaN", "N/A", "", ".5", "1e3", "99999999999999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(as_number("text", "bigint"), as_number("text", "double"))
+    assert [r[0] for r in rows.collect()] == [7, -7] + [None] * 8
+    assert [r[1] for r in rows.collect()] == [7.0, -7.0, 1.5, None, None, None, None, 0.5, 1000.0, 1e20]

@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tripstack.operators import dedupe
 from tripstack.operators.daily import daily_stats
 from tripstack.operators.dedupe import deduplicate_trips
 from tripstack.operators.enrich import enrich_trips
-from tripstack.sinks.datamart import DatamartLoadError, check_day_key, datamart_rows
+from tripstack.plans import gold
+from tripstack.sinks.datamart import DatamartLoadError, JdbcTarget, check_day_key, datamart_rows, publish_datamart
 from tripstack.sinks import tables
 from tripstack.sinks.tables import (
     StoredCountError,
@@ -63,6 +65,16 @@ def test_dedupe_counts_resent_copies_once(edge):
     assert [r.source_file for r in kept] == ["f1"]
 
 
+def test_dedupe_by_file_number_equals_comparing_names(spark, edge, monkeypatch, capsys):
+    trips = edge.union(edge.withColumn("source_file", F.lit(None).cast("string")))
+    numbered = deduplicate_trips(trips)
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    monkeypatch.setattr(dedupe, "NUMBERED_FILES", 1)
+    assert sorted(map(str, deduplicate_trips(trips).collect())) == sorted(map(str, numbered.collect()))
+
+
 def test_empty_input_gives_no_days(edge):
     assert daily_stats(edge.limit(0)).count() == 0
 
@@ -81,6 +93,30 @@ def test_datamart_key_check(spark, edge):
     assert dict(rows.dtypes)["total_trips"] == "int" and dict(rows.dtypes)["updated_at"] == "timestamp"
 
 
+def test_datamart_load_checks_the_table_before_it_writes(edge):
+    days, target, loads = daily_stats(edge.where("trip_date is not null")), JdbcTarget("jdbc:none", "t"), []
+
+    def write(rows, to, truncate):
+        loads.append((rows.count(), rows.rdd.getNumPartitions(), to.table, truncate))
+
+    declared = datamart_rows(days).schema
+    assert publish_datamart(days, target, columns=lambda *_: declared, write=write).count() == 3
+    assert loads == [(3, 1, "t", True)]
+    for wrong in (declared[:5], datamart_rows(days).withColumn("total_trips", F.lit(1.0)).schema):
+        with pytest.raises(DatamartLoadError, match="columns"):
+            publish_datamart(days, target, columns=lambda *_: wrong, write=write)
+    with pytest.raises(DatamartLoadError, match="repeated"):
+        publish_datamart(days.union(days), target, columns=lambda *_: declared, write=write)
+    assert len(loads) == 1
+
+
+def test_trips_without_a_day_do_not_stop_the_datamart(spark, odd):
+    days = {r.trip_date: r for r in gold.silver_to_gold(spark, odd).collect()}
+    loaded = gold.publish_datamart(spark, odd)
+    assert {r.trip_date: r.total_trips for r in loaded.collect()} == {d: r.total_trips for d, r in days.items() if d}
+    assert [r.total_trips for r in spark.table(gold.QUARANTINE_GOLD).collect()] == [days[None].total_trips]
+
+
 def test_failed_replace_keeps_old_table(spark, edge, scratch):
     ensure_namespace(spark, "t_fail", f"{scratch}/ns")
     replace_table(edge, "t_fail.trips", scratch)

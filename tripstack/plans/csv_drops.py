@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions.times import year_first
 from tripstack.operators.dedupe import deduplicate_trips
 from tripstack.operators.enrich import MERGED_TRIP_SCHEMA, enrich_trips, merge_trip_layouts
-from tripstack.plans.common import namespace, raw_table
+from tripstack.plans.common import namespace, raw_table, report
 from tripstack.session import run_dir
 from tripstack.sinks.files import write_per_object
-from tripstack.sinks.tables import replace_table, row_count
+from tripstack.sinks.tables import replace_counted, replace_table
 from tripstack.sources.csv_drops import (
     TRIP_CSV_COLUMNS,
     classify_csv_lines,
@@ -26,8 +24,6 @@ from tripstack.sources.csv_drops import (
 )
 from tripstack.sources.files import scan_parquet
 
-log = logging.getLogger(__name__)
-
 SILVER_CSV_TRIPS = "silver.csv_trips"
 QUARANTINE_CSV_LINES = "silver.csv_rejected_lines"
 
@@ -48,19 +44,20 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_csv_lines(raw_table(spark, data_dir, "trip_csv_lines"))
 
 
-def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse CSV drops by their headers into typed, enriched trips; quarantine wrong-width lines; replace silver.
+def store_classified(lines: DataFrame, path: str, columns=TRIP_CSV_COLUMNS) -> DataFrame:
+    """Records and rejects among the lines, stored once for all tables that are made from them.
 
-    Lines are classified once and stored in the run folder; the quarantine and
-    silver tables are both derived from that stored copy, so the header join
-    and field split run once and a lost executor does not repeat them.
+    So the header join and the field split run once, and a lost executor does not repeat them.
     """
-    lines = raw_table(spark, data_dir, "trip_csv_lines")
+    kept = classify_csv_lines(lines, columns).where(F.col("kind").isin("record", "reject"))
+    kept.write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.schema(kept.schema).parquet(path)
+
+
+def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse CSV drops by their headers into typed, enriched trips; quarantine wrong-width lines; replace silver."""
     root = run_dir(spark, "csv_drops_to_silver")
-    classify_csv_lines(lines).where(F.col("kind").isin("record", "reject")).write.mode("errorifexists").parquet(
-        f"{root}/classified_lines"
-    )
-    classified = spark.read.parquet(f"{root}/classified_lines")
+    classified = store_classified(raw_table(spark, data_dir, "trip_csv_lines"), f"{root}/classified_lines")
     namespace(spark, "silver")
     replace_table(rejects(classified), QUARANTINE_CSV_LINES, root)
     silver = enrich_trips(typed_records(classified))
@@ -93,7 +90,7 @@ def run_bucket_to_clean_silver(
     layouts = [scan_parquet(spark, folder) for folder in parquet_folders]
     lines = store_csv_lines(spark, csv_bucket, f"{root}/csv_lines")
     namespace(spark, "silver")
-    classified = classify_csv_lines(lines, MERGED_CSV_COLUMNS)
+    classified = store_classified(lines, f"{root}/classified_lines", MERGED_CSV_COLUMNS)
     replace_table(rejects(classified), QUARANTINE_CSV_LINES, root)
     layouts.append(typed_records(classified, MERGED_CSV_COLUMNS))
     same_dates = [
@@ -101,6 +98,6 @@ def run_bucket_to_clean_silver(
         for df in layouts
     ]
     silver = deduplicate_trips(merge_trip_layouts(*same_dates))
-    stored = replace_table(silver, table, root)
-    log.info("%s holds %d rows", table, row_count(spark, table))
-    return stored.select(*silver.columns)
+    stored = replace_counted(silver, table, root)
+    report(f"{table} holds {stored.rows} rows")
+    return stored.table.select(*silver.columns)

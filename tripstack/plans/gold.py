@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.operators.daily import GOLD_COLUMNS, daily_stats, first_days
 from tripstack.operators.dedupe import deduplicate_trips as dedupe_rows
-from tripstack.plans.common import datamart_from_conf, namespace
+from tripstack.plans.common import datamart_from_conf, namespace, report
 from tripstack.plans.silver import (
     MONTH_PARTITIONING,
     SILVER_TRIPS,
@@ -30,9 +28,9 @@ from tripstack.sinks.datamart import (
 from tripstack.sinks.tables import replace_table
 from tripstack.sources.files import table_path
 
-log = logging.getLogger(__name__)
-
 GOLD_DAILY = "gold.daily_trip_stats"
+GOLD_KEYED = "gold.datamart_daily_trip_stats"
+QUARANTINE_GOLD = "gold.daily_trip_stats_without_day"
 
 
 def publish_gold(gold: DataFrame, root: str, table: str = GOLD_DAILY, datamart: JdbcTarget | None = None) -> DataFrame:
@@ -48,11 +46,11 @@ def publish_gold(gold: DataFrame, root: str, table: str = GOLD_DAILY, datamart:
 def run_silver_to_gold(
     spark: SparkSession, silver_table: str, root: str, datamart: JdbcTarget | None = None, preview: int = 20
 ) -> DataFrame:
-    """Recompute every day's statistics from the silver table, log the first days and publish them."""
+    """Recompute every day's statistics from the silver table, report the first days and publish them."""
     gold = daily_stats(spark.table(silver_table)).select(*GOLD_COLUMNS)
     stored = publish_gold(gold, root, datamart=datamart)
     for row in first_days(stored, preview).collect():
-        log.info("%s", row.asDict())
+        report(" ".join(map(str, row)))
     return stored
 
 
@@ -69,18 +67,22 @@ def gold_top_days(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def publish_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the daily statistics into the datamart under its declared key; fails on a null or repeated day.
+    """Load the daily statistics into the datamart under its declared key, one row per day.
 
-    Without a configured datamart the checked rows are stored as a lake table
-    in the datamart's layout instead.
+    The row of trips without a readable day cannot have that key; it goes to a
+    quarantine table. A repeated day or too large a count fails the load before
+    anything is written. Without a configured datamart the rows are stored as a
+    lake table in the datamart's layout instead.
     """
-    gold = daily_stats(silver_rows(spark, data_dir)).select(*GOLD_COLUMNS)
-    target = datamart_from_conf(spark)
+    root = run_dir(spark, "publish_datamart")
+    gold = publish_gold(daily_stats(silver_rows(spark, data_dir)).select(*GOLD_COLUMNS), root)
+    keyed = gold.where("trip_date is not null")
+    check_day_key(keyed)
+    replace_table(gold.where("trip_date is null"), QUARANTINE_GOLD, root)
+    target = datamart_from_conf(spark, keyed=True)
     if target is not None:
-        return load_datamart(gold, target)
-    check_day_key(gold)
-    namespace(spark, "gold")
-    return replace_table(datamart_rows(gold), "gold.datamart_daily_trip_stats", run_dir(spark, "publish_datamart"))
+        return load_datamart(keyed, target)
+    return replace_table(datamart_rows(keyed), GOLD_KEYED, root)
 
 
 def deduplicated_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

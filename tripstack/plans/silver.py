@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 from operator import or_
 
@@ -13,23 +12,22 @@ from tripstack.functions.trips import computed_total
 from tripstack.operators.dedupe import deduplicate_trips as dedupe_rows
 from tripstack.operators.enrich import enrich_trips, merge_trip_layouts
 from tripstack.operators.quality import profile_columns
-from tripstack.plans.common import namespace, raw_table
+from tripstack.plans.common import namespace, raw_table, report
 from tripstack.session import run_dir
 from tripstack.sinks.files import export_trips_csv as write_trips_csv
 from tripstack.sinks.files import read_trips_csv
 from tripstack.sinks.tables import (
+    Written,
     append_rows,
     delete_rows,
     describe_schema,
+    replace_counted,
     replace_partition,
     replace_table,
-    row_count,
     update_rows,
 )
 from tripstack.sources.files import scan_parquet, table_path
 
-log = logging.getLogger(__name__)
-
 SILVER_TRIPS = "silver.trips"
 SILVER_TRIPS_BY_MONTH = "silver.trips_by_month"
 SILVER_TRIPS_DEDUPLICATED = "silver.trips_deduplicated"
@@ -42,24 +40,25 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_trips(raw_table(spark, data_dir, "trip_records"))
 
 
-def run_raw_to_silver(spark: SparkSession, source: str, table: str, root: str) -> DataFrame:
-    """Scan landed trip Parquet, enrich it, and replace ``table``; logs the schema and the stored count.
+def run_raw_to_silver(spark: SparkSession, source: str, table: str, root: str) -> Written:
+    """Scan landed trip Parquet, enrich it, and replace ``table``; returns it with its row count.
 
-    A read failure raises before anything is written, so the old table stays.
+    Reports the schema before and the count after the write. A read failure, or
+    stored files that lack a row, raise before the table changes.
     """
     silver = enrich_trips(scan_parquet(spark, source))
     namespace(spark, table.split(".")[0])
-    log.info("schema of %s:\n%s", table, silver.schema.treeString())
-    stored = replace_table(silver, table, root)
-    log.info("%s holds %d rows", table, row_count(spark, table))
-    return stored.select(*silver.columns)
+    report(f"schema of {table}:\n{silver.schema.treeString()}")
+    stored = replace_counted(silver, table, root)
+    report(f"{table} holds {stored.rows} rows")
+    return stored
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the silver trips table with every raw trip record, enriched."""
     return run_raw_to_silver(
         spark, table_path(data_dir, "trip_records"), SILVER_TRIPS, run_dir(spark, "raw_to_silver")
-    )
+    ).table
 
 
 def describe_silver_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,25 +99,33 @@ def append_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_rows(silver.where(~first), SILVER_TRIPS).select(*silver.columns)
 
 
+def _store_by_month(spark: SparkSession, silver: DataFrame, root: str) -> None:
+    namespace(spark, "silver")
+    replace_table(silver, SILVER_TRIPS_BY_MONTH, root, MONTH_PARTITIONING)
+
+
 def update_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill null totals from (fare + tip) + tolls with a row update of the silver table."""
+    """Fill null totals from (fare + tip) + tolls; only the silver months that lack a total are written again."""
     root = run_dir(spark, "update_missing_totals")
     silver = silver_rows(spark, data_dir)
-    namespace(spark, "silver")
-    replace_table(silver, SILVER_TRIPS, root)
-    updated = update_rows(
-        spark, SILVER_TRIPS, F.col("total_amount").isNull(), {"total_amount": computed_total()}, root
-    )
-    return updated.select(*silver.columns)
+    _store_by_month(spark, silver, root)
+    return fill_missing_totals(spark, SILVER_TRIPS_BY_MONTH, root).select(*silver.columns)
 
 
 def delete_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete trips with a negative total from the silver table; null totals stay."""
+    """Delete trips with a negative total from the silver months that hold any; null totals stay."""
     root = run_dir(spark, "delete_refunds")
     silver = silver_rows(spark, data_dir)
-    namespace(spark, "silver")
-    replace_table(silver, SILVER_TRIPS, root)
-    return delete_rows(spark, SILVER_TRIPS, F.col("total_amount") < 0, root).select(*silver.columns)
+    _store_by_month(spark, silver, root)
+    return drop_refunds(spark, SILVER_TRIPS_BY_MONTH, root).select(*silver.columns)
+
+
+def fill_missing_totals(spark: SparkSession, table: str, root: str) -> DataFrame:
+    return update_rows(spark, table, F.col("total_amount").isNull(), {"total_amount": computed_total()}, root)
+
+
+def drop_refunds(spark: SparkSession, table: str, root: str) -> DataFrame:
+    return delete_rows(spark, table, F.col("total_amount") < 0, root)
 
 
 def maintain_trips(spark: SparkSession, table: str, landed: DataFrame, root: str) -> DataFrame:
@@ -127,17 +134,17 @@ def maintain_trips(spark: SparkSession, table: str, landed: DataFrame, root: str
     Each change works on what the one before left in the table.
     """
     append_rows(landed, table)
-    update_rows(spark, table, F.col("total_amount").isNull(), {"total_amount": computed_total()}, root)
-    return delete_rows(spark, table, F.col("total_amount") < 0, root)
+    fill_missing_totals(spark, table, root)
+    return drop_refunds(spark, table, root)
 
 
 def maintain_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the first half year's trips, then maintain that table with all later files."""
+    """Store the first half year's trips by month, then maintain that table with all later files."""
     root = run_dir(spark, "maintain_silver_trips")
     silver = silver_rows(spark, data_dir)
-    namespace(spark, "silver")
-    replace_table(silver.where(first_half_year()), SILVER_TRIPS, root)
-    return maintain_trips(spark, SILVER_TRIPS, silver.where(~first_half_year()), root).select(*silver.columns)
+    _store_by_month(spark, silver.where(first_half_year()), root)
+    later = silver.where(~first_half_year())
+    return maintain_trips(spark, SILVER_TRIPS_BY_MONTH, later, root).select(*silver.columns)
 
 
 def silver_row_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

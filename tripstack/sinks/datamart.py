@@ -1,18 +1,19 @@
 """The relational datamart that serves the gold daily statistics.
 
 The datamart table is declared with ``trip_date`` as its primary key, a 32-bit
-``total_trips`` and an ``updated_at`` load time. Loading checks the key and
-count range first and fails before touching the table, then truncates and
-inserts so the declared layout survives (a plain overwrite would drop and
-recreate the table without its key).
+``total_trips`` and an ``updated_at`` load time. Loading checks the key, the
+count range and the columns of the table first and fails before touching it, then
+truncates and inserts so the declared layout survives (a plain overwrite would
+drop and recreate the table without its key).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 INT32_MAX = 2**31 - 1
 
@@ -74,18 +75,28 @@ def datamart_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def publish_datamart(df: DataFrame, target: JdbcTarget) -> DataFrame:
-    """Check the day key, then replace the datamart's rows in one single-partition load.
+def jdbc_columns(spark: SparkSession, target: JdbcTarget) -> StructType:
+    """The columns of an existing JDBC table; no rows are read."""
+    return spark.read.jdbc(target.url, target.table, properties=dict(target.properties)).schema
 
-    Returns the rows that were loaded. The gold frame is small (one row per
-    day), so it is cached to avoid computing it twice and written from one
-    partition, which makes the insert a single transaction.
+
+def check_layout(declared: StructType, rows: DataFrame) -> None:
+    """Fail unless the table has exactly the columns of ``rows``, names regardless of case, in any order."""
+    there = {f.name.lower(): f.dataType.simpleString() for f in declared}
+    wanted = {f.name.lower(): f.dataType.simpleString() for f in rows.schema}
+    if there != wanted:
+        raise DatamartLoadError(f"datamart load refused: the table has columns {there}, the rows {wanted}")
+
+
+def publish_datamart(df: DataFrame, target: JdbcTarget, columns=jdbc_columns, write=write_jdbc) -> DataFrame:
+    """Check the day key and the table's columns, then replace the datamart's rows in one load.
+
+    Returns the rows that were loaded. There is one row per day, so they are
+    cached rather than computed twice and written from one partition, which makes
+    the insert a single transaction. ``columns`` and ``write`` reach the database.
     """
-    gold = df.persist()
-    try:
-        check_day_key(gold)
-        rows = datamart_rows(gold).coalesce(1).persist()
-        write_jdbc(rows, target, truncate=True)
-        return rows
-    finally:
-        gold.unpersist()
+    rows = datamart_rows(df).coalesce(1).persist()
+    check_day_key(df)
+    check_layout(columns(df.sparkSession, target), rows)
+    write(rows, target, truncate=True)
+    return rows

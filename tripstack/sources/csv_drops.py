@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions.text import csv_fields, is_blank, strip_cr, unquote
+from tripstack.functions.text import as_number, csv_fields, is_blank, strip_cr, unquote
 from tripstack.sinks.files import qualified_uri
 
 # Columns of a trip CSV drop and their types, in export order.
@@ -109,7 +109,7 @@ def typed_records(classified: DataFrame, columns=TRIP_CSV_COLUMNS) -> DataFrame:
     for name, type_name in columns:
         text = unquote(F.col(name))
         raw = F.when(text != "", text)
-        value = raw if type_name == "string" else raw.try_cast(type_name)
+        value = raw if type_name == "string" else as_number(raw, type_name)
         values.append(value.alias(name))
     return picked.select("source_file", "line_no", *values)
 
