@@ -1,11 +1,13 @@
 """CSV drop parsing against a plain-Python re-implementation of the same rules, line by line."""
 
 import os
+from urllib.parse import unquote as unquote_url
 
 import pytest
 
 from tests.test_functions import split_outside_quotes
 from tripstack.functions.text import as_number, csv_fields, unquote
+from tripstack.plans.csv_drops import csv_drops_to_parquet
 from tripstack.sources.csv_drops import TRIP_CSV_COLUMNS, parse_csv_records, rejected_csv_lines, store_csv_lines
 
 
@@ -113,3 +115,20 @@ def test_texts_that_read_as_numbers(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(as_number("text", "bigint"), as_number("text", "double"))
     assert [r[0] for r in rows.collect()] == [7, -7] + [None] * 8
     assert [r[1] for r in rows.collect()] == [7.0, -7.0, 1.5, None, None, None, None, 0.5, 1000.0, 1e20]
+
+
+def test_each_csv_drop_becomes_one_parquet_file(spark, sf001):
+    stored = csv_drops_to_parquet(spark, sf001)
+    by_file = {}
+    for row in stored.collect():
+        by_file.setdefault(row.target_file, []).append(tuple(row)[1:])
+    files = {unquote_url(f).removeprefix("file://"): f for f in stored.inputFiles()}
+    assert {f.split("/objects/")[1] for f in files} == by_file.keys()
+    for path in files:
+        alone = spark.read.parquet(path)
+        rows = by_file[path.split("/objects/")[1]]
+        assert sorted(map(str, rows)) == sorted(str(tuple(r)) for r in alone.collect())
+        assert {path.split("/objects/")[1].replace(".parquet", ".csv")} == {r[0] for r in rows}
+    lines = spark.read.parquet(f"{sf001}/trip_csv_lines.parquet")
+    assert stored.drop("target_file").exceptAll(parse_csv_records(lines)).count() == 0
+    assert stored.count() == parse_csv_records(lines).count()

@@ -1,18 +1,22 @@
 """Streams equal their batch counterparts after stops and restarts; landing writes bytes once."""
 
 import datetime as dt
+import io
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tripstack.operators.daily import GOLD_COLUMNS, daily_stats
-from tripstack.operators.downloads import landing_plan
+from tripstack.operators.downloads import with_bodies
 from tripstack.operators.enrich import enrich_trips
 from tripstack.operators.telemetry import route_events
-from tripstack.plans.downloads import run_landing
+from tripstack.plans.downloads import run_landing, run_manifest_to_bronze
 from tripstack.sinks.files import land_objects
+from tripstack.sources.fetch import copy_to
 from tripstack.sources.files import scan_csv
 from tripstack.streaming.telemetry import read_index_store, route_stream, stream_events
 from tripstack.streaming.trips import ingest_incremental, latest_snapshot, stream_daily_stats
@@ -29,14 +33,28 @@ def _deliver(trips, landing, n):
     part.write.parquet(f"{landing}/delivery-{n}")
 
 
-def test_incremental_ingest_survives_restarts(spark, odd, scratch):
+def test_incremental_ingest_survives_stops_and_replays(spark, odd, scratch):
     trips = spark.read.parquet(f"{odd}/trip_records.parquet")
-    source = f"{scratch}/landing/*/*.parquet"
+    source, table = f"{scratch}/landing/*/*.parquet", "t_stream.trips"
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS t_stream")
+
+    def ingest():
+        ingest_incremental(spark, source, trips.schema, table, scratch, f"{scratch}/ckpt")
+
     for n in (1, 2, 3):
         if n < 3:
             _deliver(trips, f"{scratch}/landing", n)
-        ingest_incremental(spark, source, trips.schema, f"{scratch}/silver", f"{scratch}/ckpt")
-    _same_multiset(spark.read.parquet(f"{scratch}/silver"), enrich_trips(trips))
+        ingest()
+    _same_multiset(spark.table(table).drop("delivery"), enrich_trips(trips))
+    # As if the last run had stopped after it stored its rows and before it noted that: the batch is repeated.
+    os.remove(f"{scratch}/ckpt/commits/1")
+    os.remove(f"{scratch}/ckpt/commits/.1.crc")
+    ingest()
+    _same_multiset(spark.table(table).drop("delivery"), enrich_trips(trips))
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 2
+    # A new stream adds to what the earlier one brought.
+    ingest_incremental(spark, source, trips.schema, table, scratch, f"{scratch}/other-ckpt")
+    assert spark.table(table).count() == 2 * trips.count()
 
 
 def test_streaming_daily_stats_equal_batch(spark, odd, scratch):
@@ -99,7 +117,8 @@ def test_landing_writes_each_key_once_and_never_replaces(spark, scratch):
     again = {r.response_id: r.status for r in run_landing(spark, responses, lake, bucket, f"{scratch}/again").collect()}
     assert again[1] == "skipped" and again[7] == "skipped"
     # A task that is repeated after it stored its objects reports them as its own.
-    repeated = {r.response_id: r for r in land_objects(landing_plan(responses, lake), bucket).collect()}
+    plan = with_bodies(spark.read.parquet(f"{scratch}/first-plan"), responses)
+    repeated = {r.response_id: r for r in land_objects(plan, bucket).collect()}
     assert repeated == first
     assert sorted(os.listdir(os.path.join(bucket, "nyc-taxi"))) == ["a.parquet", "f.csv"]
 
@@ -113,23 +132,65 @@ def test_csv_columns_are_found_by_name(spark, scratch):
         scan_csv(spark, f"{scratch}/swapped.csv", "a string, c int")
 
 
-def test_manifest_to_bronze_lands_file_urls(spark, scratch):
-    from tripstack.plans.downloads import run_manifest_to_bronze
-
-    src = os.path.join(scratch, "remote")
+def test_manifest_to_bronze(spark, scratch):
+    src, bucket = os.path.join(scratch, "remote"), f"{scratch}/bucket"
     os.makedirs(src)
-    for name, body in [("one.parquet", b"\x00\x01one"), ("two.csv", b"a,b\n1,2\n")]:
+    for name, body in [("one.parquet", b"\x00\x01one"), ("two.csv", b"a,b\n1,2\n"), ("other-one", b"later")]:
         with open(os.path.join(src, name), "wb") as f:
             f.write(body)
-    one, two, gone = (f"file://{src}/{n}" for n in ("one.parquet", "two.csv", "gone.parquet"))
-    # Made-up manifests for the test: CRLF ends, padding, a blank line, a repeat, a note and a missing file.
-    body = f"{one}\r\n  {two}  \n\n{one}\n# note à revoir\n{gone}\n"
+    # Made-up manifests for the test: CRLF ends, padding, a blank line, a repeat, a note, a missing file, an
+    # address that is no HTTP one, and one more host for a file's name.
+    one, two, gone, other = "https://h/one.parquet", "HTTP://h/d/two.csv", "http://h/gone.parquet", "http://i/one.parquet"
+    local = f"file://{src}/one.parquet"
+    body = f"{one}\r\n  {two}  \n\n{one}\n# note à revoir\n{gone}\n{other}\n{local}\nhttp://i/two.csv\n"
     manifests = spark.createDataFrame([(1, body)], "manifest_id bigint, body string")
+    places = {one: "one.parquet", two: "two.csv", other: "other-one"}
+    mirror = spark.createDataFrame([(url, f"file://{src}/{name}") for url, name in places.items()], "url string, location string")
     lake = spark.createDataFrame([], "object_key string")
-    report = run_manifest_to_bronze(spark, manifests, lake, f"{scratch}/run", fetch_tasks=2, schemes=("file",))
-    statuses = sorted((r.url, r.status) for r in report.collect())
-    assert statuses == sorted(
-        [(one, "landed"), (two, "landed"), (one, "skipped"), ("# note à revoir", "failed"), (gone, "failed")]
-    )
-    with open(f"{scratch}/run/bucket/nyc-taxi/one.parquet", "rb") as f:
+    report = run_manifest_to_bronze(spark, manifests, lake, bucket, f"{scratch}/run", mirror=mirror)
+    assert [(r.url, r.status, r.bytes) for r in report.orderBy("pos").collect()] == [
+        (one, "landed", 5), (two, "landed", 8), (one, "skipped", None), ("# note à revoir", "failed", None),
+        (gone, "failed", None), (other, "skipped", None), (local, "failed", None), ("http://i/two.csv", "skipped", None),
+    ]
+    assert sorted(os.listdir(f"{bucket}/nyc-taxi")) == ["one.parquet", "two.csv"]
+    with open(f"{bucket}/nyc-taxi/one.parquet", "rb") as f:
         assert f.read() == b"\x00\x01one"
+    asked = spark.read.parquet(f"{scratch}/run/downloads")
+    assert {(r.url, r.status) for r in asked.collect()} == {(one, "landed"), (two, "landed"), (gone, "failed")}
+    again = run_manifest_to_bronze(spark, manifests, lake, bucket, f"{scratch}/again", mirror=mirror)
+    assert {r.status for r in again.collect()} == {"skipped", "failed"}
+
+
+def test_file_larger_than_the_copying_process_may_grow(scratch):
+    size = 400 << 20
+    with open(f"{scratch}/large", "wb") as f:
+        f.truncate(size)
+    limited = (
+        "import resource, sys; from tripstack.sources.fetch import copy_to\n"
+        "used = int(open('/proc/self/statm').read().split()[0]) * resource.getpagesize()\n"
+        "resource.setrlimit(resource.RLIMIT_AS, (used + (300 << 20),) * 2)\n"
+        "with open(sys.argv[2], 'wb') as out: print(copy_to(sys.argv[1], out, 5))"
+    )
+    done = subprocess.run(
+        [sys.executable, "-c", limited, f"file://{scratch}/large", f"{scratch}/copy"], capture_output=True, text=True
+    )
+    assert done.stdout.strip() == str(size) == str(os.path.getsize(f"{scratch}/copy")), done.stderr
+
+
+@pytest.mark.parametrize(
+    "status, length, found", [(200, "6", 6), (200, None, 6), (200, "9", "got 6 of 9 bytes"), (204, "6", "HTTP 204")]
+)
+def test_answers_of_web_hosts(monkeypatch, status, length, found):
+    """A made-up answer stands in for the host, as the test opens no connection."""
+
+    class Answer(io.BytesIO):
+        headers = {"Content-Length": length} if length else {}
+
+    answer = Answer(b"abcdef")
+    answer.status = status
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: answer)
+    if isinstance(found, int):
+        assert copy_to("https://h/f", io.BytesIO(), 5) == found
+    else:
+        with pytest.raises(OSError, match=found):
+            copy_to("https://h/f", io.BytesIO(), 5)

@@ -1,9 +1,10 @@
 """Download bookkeeping: which attempts land an object, and which manifest URLs are still pending.
 
 Everything here is joins and grouped aggregates. "First success per key" is
-an aggregate (minimum of request time and id) joined back, not a window, so
-a key fetched very many times never gathers its attempts in one task. Statuses
-are planned without bodies, which are joined only to the attempts that land.
+an aggregate (minimum of request time and id) joined back, not a window. Where
+that aggregate has been stored before it is joined, Spark can split the attempts
+of a key that was fetched very many times. Statuses are planned without bodies,
+which are joined only to the attempts that land.
 """
 
 from __future__ import annotations
@@ -19,15 +20,9 @@ def _succeeded() -> F.Column:
     return F.coalesce((F.col("status_code") == 200) & F.col("content").isNotNull(), F.lit(False))
 
 
-def landing_plan(responses: DataFrame, lake_objects: DataFrame, prefix: str = "nyc-taxi/") -> DataFrame:
-    """One row per download attempt with its object key and planned status.
-
-    status is 'failed' unless the response is a 200 with a body; a success is
-    'skipped' when its key is already in the bucket listing or an earlier
-    success (by request time, then id) has the key, and 'landed' otherwise.
-    The body is carried only on rows to land.
-    """
-    attempts = responses.select(
+def download_attempts(responses: DataFrame, prefix: str = "nyc-taxi/") -> DataFrame:
+    """One row per download attempt with its object key and whether it succeeded (a 200 with a body); no bodies."""
+    return responses.select(
         "response_id",
         "url",
         object_key_for_url("url", prefix).alias("object_key"),
@@ -36,12 +31,21 @@ def landing_plan(responses: DataFrame, lake_objects: DataFrame, prefix: str = "n
         "error",
         _succeeded().alias("ok"),
     )
-    first = (
-        attempts.where("ok")
-        .groupBy("object_key")
-        .agg(F.min(F.struct("requested_at", "response_id")).response_id.alias("first_id"))
-    )
-    listed = lake_objects.select("object_key", F.lit(True).alias("listed")).dropDuplicates(["object_key"])
+
+
+def first_successes(attempts: DataFrame) -> DataFrame:
+    """Per object key, the id of its earliest success (by request time, then id)."""
+    earliest = F.min(F.struct("requested_at", "response_id")).response_id
+    return attempts.where("ok").groupBy("object_key").agg(earliest.alias("first_id"))
+
+
+def landing_statuses(attempts: DataFrame, first: DataFrame, listed: DataFrame) -> DataFrame:
+    """The planned status of every attempt, and what went wrong.
+
+    A failed attempt is 'failed'. A success is 'skipped' when its key is among
+    ``listed`` or another attempt is the key's first success, and 'landed' otherwise.
+    """
+    listed = listed.select("object_key", F.lit(True).alias("listed")).dropDuplicates(["object_key"])
     status = (
         F.when(~F.col("ok"), "failed")
         .when(F.coalesce(F.col("listed"), F.lit(False)), "skipped")
@@ -52,12 +56,15 @@ def landing_plan(responses: DataFrame, lake_objects: DataFrame, prefix: str = "n
         F.col("error"), F.when(~F.col("ok"), F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
     )
     planned = attempts.join(first, "object_key", "left").join(listed, "object_key", "left")
-    planned = planned.select("response_id", "url", "object_key", status.alias("status"), error.alias("error"))
+    return planned.select("response_id", "url", "object_key", status.alias("status"), error.alias("error"))
+
+
+def with_bodies(planned: DataFrame, responses: DataFrame) -> DataFrame:
+    """Planned attempts with ``content``, which only those to land carry."""
     bodies = responses.where(_succeeded()).select("response_id", "content")
     landing = planned.where("status = 'landed'").join(bodies, "response_id")
     others = planned.where("status != 'landed'").withColumn("content", F.lit(None).cast("binary"))
-    columns = ["response_id", "url", "object_key", "status", "content", "error"]
-    return landing.select(columns).union(others.select(columns))
+    return landing.unionByName(others)
 
 
 def pending_downloads(

@@ -10,7 +10,7 @@ from tripstack.operators.dedupe import deduplicate_trips
 from tripstack.operators.enrich import MERGED_TRIP_SCHEMA, enrich_trips, merge_trip_layouts
 from tripstack.plans.common import namespace, raw_table, report
 from tripstack.session import run_dir
-from tripstack.sinks.files import write_per_object
+from tripstack.sinks.files import file_key, qualified_uri, write_objects
 from tripstack.sinks.tables import replace_counted, replace_table
 from tripstack.sources.csv_drops import (
     TRIP_CSV_COLUMNS,
@@ -65,16 +65,15 @@ def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_drops_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite each CSV drop as a Parquet object named after it (``.csv`` becomes ``.parquet``); CSV stays."""
+    """Rewrite each CSV drop as one Parquet file named after it (``.csv`` becomes ``.parquet``); CSV stays."""
     records = parse_csv_records(raw_table(spark, data_dir, "trip_csv_lines"))
-    out = records.select(parquet_name_for().alias("target_file"), *records.columns)
-    path = run_dir(spark, "csv_drops_to_parquet") + "/objects"
-    write_per_object(out, path)
-    schema = "target_file string, source_file string, line_no bigint, " + ", ".join(
-        f"{name} {kind}" for name, kind in TRIP_CSV_COLUMNS
+    root = run_dir(spark, "csv_drops_to_parquet")
+    bucket = f"{root}/objects"
+    write_objects(
+        records.withColumn("target_file", parquet_name_for()), qualified_uri(spark, bucket), "target_file", f"{root}/written"
     )
-    back = spark.read.schema(schema).parquet(path)
-    return back.select("target_file", "source_file", "line_no", *[F.col(n) for n, _ in TRIP_CSV_COLUMNS])
+    stored = scan_parquet(spark, bucket, records.schema, recursive=True)
+    return stored.select(file_key(spark, bucket).alias("target_file"), *records.columns)
 
 
 def run_bucket_to_clean_silver(

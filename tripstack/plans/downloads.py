@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions.text import object_key_for_url
-from tripstack.operators.downloads import landing_plan, pending_downloads as pending
+from tripstack.operators.downloads import (
+    download_attempts,
+    first_successes,
+    landing_statuses,
+    pending_downloads as pending,
+    with_bodies,
+)
 from tripstack.plans.common import raw_table
 from tripstack.session import run_dir
 from tripstack.sinks.files import land_objects, present_keys, qualified_uri
-from tripstack.sources.fetch import fetch_urls
-from tripstack.sources.manifests import manifest_urls as urls_of, split_lines, trim_space
+from tripstack.sources.fetch import DOWNLOADS, download_files
+from tripstack.sources.manifests import is_http_url, manifest_urls as urls_of, split_lines, trim_space
 
 
 def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +33,24 @@ def manifest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_landing(spark: SparkSession, responses: DataFrame, lake_objects: DataFrame, bucket: str, report: str) -> DataFrame:
     """Land successful bodies under the bucket and store one status row per attempt at ``report``.
 
-    The status rows are written once and read back, so the landing side
-    effects run exactly once per call however often the result is read. Keys
-    that the bucket holds beforehand are recorded next to the report and skipped.
+    What is planned is stored next to the report, without bodies: those are read
+    once to see which attempts have one, and once more to land the few that are
+    new. Keys that the bucket holds beforehand are skipped. The status rows are
+    written once and read back, so objects land exactly once per call.
     """
-    uri, before = qualified_uri(spark, bucket), f"{report.rstrip('/')}-before"
-    planned = landing_plan(responses, lake_objects).where("status = 'landed'")
-    present_keys(planned, uri).write.mode("errorifexists").parquet(before)
-    listed = lake_objects.select("object_key").union(spark.read.schema("object_key string").parquet(before))
-    landed = land_objects(landing_plan(responses, listed), uri)
-    landed.write.mode("errorifexists").parquet(report)
-    return spark.read.parquet(report)
+    uri = qualified_uri(spark, bucket)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = f"{report.rstrip('/')}{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    attempts = stored(download_attempts(responses), "-attempts")
+    first = stored(first_successes(attempts), "-first")
+    listed = lake_objects.select("object_key")
+    there = stored(present_keys(first.join(listed, "object_key", "left_anti"), uri), "-before")
+    planned = stored(landing_statuses(attempts, first, listed.union(there)), "-plan")
+    return stored(land_objects(with_bodies(planned, responses), uri), "")
 
 
 def land_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,50 +78,40 @@ def run_manifest_to_bronze(
     spark: SparkSession,
     manifests: DataFrame,
     lake_objects: DataFrame,
+    bucket: str,
     root: str,
-    fetch_tasks: int = 64,
-    schemes=("http", "https"),
     mirror: DataFrame | None = None,
 ) -> DataFrame:
-    """Expand manifests into URLs, fetch each once, land new files in ``root/bucket``, report every line.
+    """Expand manifests into URLs, copy each new file to ``bucket``, and report every line.
 
     Lines count in the order of their manifests' creation. The first line whose file
     can be had lands it; later lines for the same key, and keys that the bucket or its
-    listing holds, are skipped; everything else failed. Files already there are not
-    fetched. With a ``mirror`` (url, location), files come from its locations only.
+    listing holds, are skipped; everything else failed, like any line that is no
+    HTTP address. Files already there are not requested. With a ``mirror`` (url,
+    location), files come from its locations only.
 
-    Fetched responses are stored (``root/responses``) before anything is
-    planned from them, so each URL is requested once however often Spark
-    evaluates the later steps, and a lost executor re-runs no stored downloads.
+    The report of the downloads is stored below ``root`` before lines are matched
+    with it, so a file is requested once however often Spark evaluates the result.
     """
     order = [name for name in ("created_at", "manifest_id") if name in manifests.columns]
     url = trim_space(F.col("line"))
-    known = reduce(or_, [F.lower("url").startswith(f"{s}://") for s in {"http", "https", *schemes}])
     lines = split_lines(manifests, keep=order).select(
         "manifest_id", "pos", url.alias("url"), F.struct(*order, "pos").alias("turn")
-    ).withColumns({"object_key": object_key_for_url("url"), "fetchable": known & ~F.col("url").endswith("/")})
-
-    bucket = qualified_uri(spark, f"{root}/bucket")
-    wanted = lines.where("fetchable").select("url", "object_key").distinct()
-    present_keys(wanted.select("object_key").distinct(), bucket).write.parquet(f"{root}/present")
-    stored = lake_objects.select("object_key").union(spark.read.parquet(f"{root}/present")).distinct()
-    wanted = wanted.join(stored, "object_key", "left_anti").select("url")
-    located = wanted.withColumn("location", F.col("url")) if mirror is None else wanted.join(mirror, "url")
-    fetch_urls(located.repartition(fetch_tasks, "url"), "location", schemes=schemes).write.parquet(f"{root}/responses")
-    responses = spark.read.parquet(f"{root}/responses").where("status_code = 200 and content is not null")
-
-    first = (
-        lines.join(responses.select("url"), "url")
-        .groupBy("object_key")
-        .agg(F.min(F.struct("turn", "url")).alias("first"))
-        .select("object_key", "first.turn", "first.url")
-    )
-    landing = first.join(responses, "url").select(
-        F.xxhash64("url").alias("response_id"), "url", "object_key", F.lit("landed").alias("status"), "content", "error"
-    )
-    land_objects(landing, bucket).write.parquet(f"{root}/landed")
-    landed = spark.read.parquet(f"{root}/landed").where("status = 'landed'").select("object_key", "bytes")
-    landed = first.select("object_key", F.col("turn").alias("landed_at")).join(landed, "object_key")
+    ).withColumns({"object_key": object_key_for_url("url"), "fetchable": is_http_url(F.col("url")) & ~F.col("url").endswith("/")})
+
+    uri = qualified_uri(spark, bucket)
+    wanted = lines.where("fetchable").groupBy("object_key", "url").agg(F.min("turn").alias("turn"))
+    present_keys(wanted.select("object_key").distinct(), uri).write.parquet(f"{root}/present")
+    there = lake_objects.select("object_key").union(spark.read.schema("object_key string").parquet(f"{root}/present"))
+    there.distinct().withColumn("stored", F.lit(True)).write.parquet(f"{root}/stored")
+    stored = spark.read.schema("object_key string, stored boolean").parquet(f"{root}/stored")
+    wanted = wanted.join(stored, "object_key", "left_anti")
+    located = wanted.withColumn("location", F.col("url")) if mirror is None else wanted.join(mirror, "url", "left")
+    download_files(located, uri).write.parquet(f"{root}/downloads")
+    downloads = spark.read.schema(DOWNLOADS).parquet(f"{root}/downloads")
+    landed = downloads.where("status = 'landed'").join(wanted, ["object_key", "url"])
+    landed.select("object_key", F.col("turn").alias("landed_at"), "bytes").write.parquet(f"{root}/landed")
+    landed = spark.read.parquet(f"{root}/landed")
 
     status = (
         F.when(~F.col("fetchable"), "failed")
@@ -120,7 +120,7 @@ def run_manifest_to_bronze(
         .otherwise("failed")
     )
     return (
-        lines.join(stored.withColumn("stored", F.lit(True)), "object_key", "left")
+        lines.join(stored, "object_key", "left")
         .join(landed, "object_key", "left")
         .withColumn("status", status)
         .select("manifest_id", "pos", "url", "object_key", "status", F.when(F.col("status") == "landed", F.col("bytes")).alias("bytes"))

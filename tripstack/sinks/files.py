@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import posixpath
+import re
 import sys
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions.times import format_wallclock
@@ -37,16 +39,6 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_EXPORT_SCHEMA).option("header", "true").csv(path)
 
 
-def write_per_object(df: DataFrame, path: str, key_col: str = "target_file") -> None:
-    """Write one Parquet object (a folder of part files) per distinct ``key_col`` value.
-
-    The rebalance hint groups each object's rows into few tasks while letting
-    adaptive execution split an object that holds a large share of all rows,
-    so neither tiny files per task nor one overloaded task result.
-    """
-    df.hint("rebalance", key_col).write.mode("errorifexists").partitionBy(key_col).parquet(path)
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` on the cluster's file system (``file:``, ``hdfs:``, ``s3a:`` ...)."""
     jvm = spark.sparkContext._jvm
@@ -69,7 +61,15 @@ def open_filesystem(uri: str):
     return pafs.LocalFileSystem(), os.path.abspath(uri)
 
 
-def _safe_key(key: str | None) -> bool:
+def file_key(spark: SparkSession, root: str) -> Column:
+    """For rows read from files below ``root``, the key of their file: its path from there."""
+    # Paths come percent-encoded, with plus signs as they are.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    prefix = re.sub("^file:/+", "file:/", qualified_uri(spark, root)).rstrip("/") + "/"
+    return F.substring(F.regexp_replace(path, "^file:/+", "file:/"), len(prefix) + 1, 2**31 - 1)
+
+
+def is_safe_key(key: str | None) -> bool:
     if not key or key.startswith("/"):
         return False
     return all(part not in ("", ".", "..") for part in key.split("/"))
@@ -80,6 +80,69 @@ def _safe_key(key: str | None) -> bool:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+GROUP_BYTES = 64 << 20
+"""Rows of an object that a task holds before it writes them as one row group."""
+
+
+def write_objects(df: DataFrame, root_uri: str, key_col: str, report: str) -> DataFrame:
+    """Write the rows of each ``key_col`` value as one Parquet file of that name below ``root_uri``.
+
+    The files lack that column; rows come in no fixed order. A file is one task's
+    work however large it is, and takes memory for one row group. It gets its name
+    once it is complete; a repeated task writes it again. Returns one row per file
+    (object_key, rows, bytes), stored at ``report``. Unsafe keys raise.
+    """
+
+    def write(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        fs, base = open_filesystem(root_uri)
+        done, key, writer, held, rows = [], None, None, [], 0
+
+        def flush():
+            if held:
+                writer.write_table(pa.Table.from_batches(held))
+                held.clear()
+
+        def finish():
+            flush()
+            writer.close()
+            size = fs.get_file_info(temp).size
+            fs.move(temp, target)
+            done.append((key, rows, size))
+
+        for batch in batches:
+            names, at = batch.column(key_col).to_pylist(), 0
+            body = batch.drop_columns([key_col])
+            while at < len(names):
+                stop = bisect.bisect_right(names, names[at], at)
+                if writer is None or names[at] != key:
+                    if writer is not None:
+                        finish()
+                    key, rows = names[at], 0
+                    if not is_safe_key(key):
+                        raise ValueError(f"not an object key: {key!r}")
+                    target = posixpath.join(base, key)
+                    temp = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
+                    fs.create_dir(posixpath.dirname(target), recursive=True)
+                    writer = pq.ParquetWriter(temp, body.schema, filesystem=fs)
+                held.append(body.slice(at, stop - at))
+                rows += stop - at
+                if sum(b.nbytes for b in held) >= GROUP_BYTES:
+                    flush()
+                at = stop
+        if writer is not None:
+            finish()
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["object_key", "rows", "bytes"])
+
+    ordered = df.repartition(key_col).sortWithinPartitions(key_col)
+    written = ordered.mapInArrow(write, "object_key string, rows bigint, bytes bigint")
+    written.write.mode("errorifexists").parquet(report)
+    return df.sparkSession.read.schema(written.schema).parquet(report)
+
+
 def present_keys(keys: DataFrame, root_uri: str) -> DataFrame:
     """Those values of the column object_key that name an object under ``root_uri``; looked up on the executors."""
 
@@ -90,7 +153,7 @@ def present_keys(keys: DataFrame, root_uri: str) -> DataFrame:
         fs, base = open_filesystem(root_uri)
         for pdf in batches:
             found = [
-                _safe_key(key) and fs.get_file_info(posixpath.join(base, key)).type != pafs.FileType.NotFound
+                is_safe_key(key) and fs.get_file_info(posixpath.join(base, key)).type != pafs.FileType.NotFound
                 for key in pdf["object_key"]
             ]
             yield pdf[np.array(found, dtype=bool)]
@@ -125,7 +188,7 @@ def land_objects(plan: DataFrame, root_uri: str) -> DataFrame:
                 if planned != "landed":
                     status.append(planned), size.append(None), error.append(err)
                     continue
-                if not _safe_key(key):
+                if not is_safe_key(key):
                     status.append("failed"), size.append(None), error.append("unsafe object key")
                     continue
                 target = posixpath.join(base, key)

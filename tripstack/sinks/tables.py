@@ -243,6 +243,14 @@ def delete_rows(spark: SparkSession, name: str, where: Column, root: str) -> Dat
     return _rewrite(spark, name, hit, lambda rows: rows.where(~hit), root)
 
 
+def ensure_partitioned(spark: SparkSession, name: str, schema: StructType, partition_by, root: str) -> None:
+    """Create an empty table with these columns and partitions unless it exists."""
+    if not spark.catalog.tableExists(name):
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        where = _literal(version_path(root, name))
+        spark.sql(f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING parquet PARTITIONED BY ({parts}) LOCATION {where}")
+
+
 def replace_partition(df: DataFrame, name: str, spec: dict, root: str) -> DataFrame:
     """Replace the rows of one partition, leaving every other partition untouched.
 

@@ -9,13 +9,11 @@ join from its measured size and splits the partitions of very large files.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions.text import as_number, csv_fields, is_blank, strip_cr, unquote
-from tripstack.sinks.files import qualified_uri
+from tripstack.sinks.files import file_key
 
 # Columns of a trip CSV drop and their types, in export order.
 TRIP_CSV_COLUMNS = (
@@ -145,11 +143,8 @@ def store_csv_lines(spark: SparkSession, bucket: str, path: str) -> DataFrame:
     so a carriage return before it stays part of the line.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[cC][sS][vV]")
-    # File paths come percent-encoded, with plus signs as they are.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    prefix = re.sub("^file:/+", "file:/", qualified_uri(spark, bucket)).rstrip("/") + "/"
     reader.option("lineSep", "\n").text(bucket).select(
-        F.substring(F.regexp_replace(file, "^file:/+", "file:/"), len(prefix) + 1, 2**31 - 1).alias("source_file"),
+        file_key(spark, bucket).alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),

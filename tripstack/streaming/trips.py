@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstack.operators.daily import GOLD_COLUMNS, daily_stats
 from tripstack.operators.enrich import enrich_trips
+from tripstack.sinks.tables import ensure_partitioned, replace_partition
+
+DELIVERY = "delivery"
+"""The partition column of a silver table that is filled bit by bit: what brought its rows."""
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -21,24 +25,28 @@ def ingest_incremental(
     spark: SparkSession,
     source: str,
     schema: StructType,
-    table_path: str,
+    table: str,
+    root: str,
     checkpoint: str,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Enrich each newly landed trip file once and append its rows to the silver files at ``table_path``.
+    """Enrich each newly landed trip file once and add its rows to the silver table.
 
-    The file sink commits each micro-batch in its own log together with the
-    checkpoint, so a restart neither loses nor repeats a file. Read the result
-    with ``spark.read.parquet(table_path)``, which honours that log.
+    Every micro-batch is a partition of its own, named after the stream and the
+    batch. One that is repeated after a stop replaces what it wrote before, so
+    the table holds each row once whenever the stream stopped. The files lie below
+    ``root``, the progress at ``checkpoint``.
     """
-    stream = spark.readStream.schema(schema).parquet(source)
-    writer = (
-        enrich_trips(stream)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    silver = enrich_trips(spark.readStream.schema(schema).parquet(source))
+    columns = StructType([*silver.schema, StructField(DELIVERY, StringType())])
+    ensure_partitioned(spark, table, columns, [DELIVERY], root)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        replace_partition(batch, table, {DELIVERY: f"{stream}-{batch_id}"}, root)
+
+    writer = silver.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait)
 
