@@ -172,14 +172,23 @@ def _rewrite(spark: SparkSession, name: str, hit: Column, change, root: str) ->
     if not affected:
         return table
     rows = change(table.where(partition.isin([r["_partition"] for r in affected])))
-    path = version_path(root, name, kind="p")
-    _save(rows, path, parts)
+    write_partitions(rows, name, root, [tuple(r[c] for c in parts) for r in affected])
+    return spark.table(name)
+
+
+def write_partitions(df: DataFrame, name: str, root: str, emptied: list[tuple] = ()) -> int:
+    """Add the partitions that ``df`` holds to a table, or replace them; returns the rows written.
+
+    One job writes them all before the table changes. Partitions in ``emptied``
+    that have no rows in ``df`` leave the table.
+    """
+    spark, parts, path = df.sparkSession, partition_columns(df.sparkSession, name), version_path(root, name, kind="p")
+    rows = _save(df.select(*spark.table(name).columns), path, parts)
     file = F.min("_metadata.file_path").alias("file")
-    written = spark.read.schema(rows.schema).parquet(path).groupBy(*parts).agg(file).collect()
+    written = spark.read.schema(spark.table(name).schema).parquet(path).groupBy(*parts).agg(file).collect()
     folders = {tuple(r[c] for c in parts): unquote(r["file"]).rsplit("/", 1)[0] for r in written}
-    keys = [tuple(r[c] for c in parts) for r in affected]
-    _move_partitions(spark, name, {key: folders.get(key) for key in keys}, parts)
-    return spark.table(name)
+    _move_partitions(spark, name, dict.fromkeys(emptied) | folders, parts)
+    return rows
 
 
 def _partition_spec(parts, key) -> str:
@@ -197,13 +206,16 @@ def _locate(spark: SparkSession, name: str, spec: str, folder: str | None) -> No
 
 
 def _move_partitions(spark: SparkSession, name: str, folders: dict[tuple, str | None], parts) -> None:
-    """Move existing partitions to new folders; if the catalog fails, those moved so far go back."""
-    moved = []
+    """Move partitions to new folders; if the catalog fails, those moved so far go back."""
+    moved, held = [], {tuple(r) for r in spark.table(name).select(*parts).distinct().collect()}
     try:
         for key, folder in folders.items():
             spec = _partition_spec(parts, key)
-            described = spark.sql(f"DESCRIBE EXTENDED {_quote(name)} {spec}").where("col_name = 'Location'")
-            moved.append((spec, described.first()["data_type"]))
+            former = None
+            if key in held:
+                described = spark.sql(f"DESCRIBE EXTENDED {_quote(name)} {spec}").where("col_name = 'Location'")
+                former = described.first()["data_type"]
+            moved.append((spec, former))
             _locate(spark, name, spec, folder)
     except Exception:
         for spec, former in moved:
