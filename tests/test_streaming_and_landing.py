@@ -128,6 +128,10 @@ def test_csv_columns_are_found_by_name(spark, scratch):
         f.write("b,other,a\n1,x,one\n2,y,two\n")
     rows = scan_csv(spark, f"{scratch}/swapped.csv", "a string, b int").collect()
     assert [tuple(r) for r in rows] == [("one", 1), ("two", 2)]
+    with open(os.path.join(scratch, "ordered.csv"), "w") as f:
+        f.write('a,"b"\r\nthree,3\r\n')
+    rows = scan_csv(spark, scratch, "a string, b int").collect()
+    assert sorted(tuple(r) for r in rows) == [("one", 1), ("three", 3), ("two", 2)]
     with pytest.raises(ValueError, match="no column c"):
         scan_csv(spark, f"{scratch}/swapped.csv", "a string, c int")
 

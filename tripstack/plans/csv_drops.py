@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.functions.text import as_number
 from tripstack.functions.times import year_first
 from tripstack.operators.dedupe import deduplicate_trips
 from tripstack.operators.enrich import MERGED_TRIP_SCHEMA, enrich_trips, merge_trip_layouts
@@ -22,7 +23,7 @@ from tripstack.sources.csv_drops import (
     store_csv_lines,
     typed_records,
 )
-from tripstack.sources.files import scan_parquet
+from tripstack.sources.files import scan_csv, scan_parquet
 
 SILVER_CSV_TRIPS = "silver.csv_trips"
 QUARANTINE_CSV_LINES = "silver.csv_rejected_lines"
@@ -76,6 +77,22 @@ def csv_drops_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(file_key(spark, bucket).alias("target_file"), *records.columns)
 
 
+def run_csv_files_to_silver(spark: SparkSession, bucket: str, table: str, root: str) -> DataFrame:
+    """Read the CSV trip files below ``bucket`` with Spark's CSV reader and replace a silver table with their trips.
+
+    For files as the simulator exports them. Records of the wrong width are dropped
+    rather than quarantined, and a header line that is repeated within a file is skipped.
+    """
+    texts = scan_csv(spark, bucket, ", ".join(f"{name} string" for name, _ in TRIP_CSV_COLUMNS), mode="DROPMALFORMED")
+    texts = texts.where(F.coalesce(F.col(TRIP_CSV_COLUMNS[0][0]) != TRIP_CSV_COLUMNS[0][0], F.lit(True)))
+    numbers = {name: as_number(name, kind) for name, kind in TRIP_CSV_COLUMNS if kind != "string"}
+    silver = enrich_trips(texts.withColumns(numbers))
+    namespace(spark, table.split(".")[0])
+    stored = replace_counted(silver, table, root)
+    report(f"{table} holds {stored.rows} rows")
+    return stored.table.select(*silver.columns)
+
+
 def run_bucket_to_clean_silver(
     spark: SparkSession, parquet_folders: list[str], csv_bucket: str, table: str, root: str
 ) -> DataFrame:

@@ -6,9 +6,19 @@ reader, so a job that needs two columns reads two columns.
 
 from __future__ import annotations
 
+import csv
+import sys
+from functools import reduce
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripstack.sinks.files import open_filesystem, qualified_uri
+
+# Header lines are read in Python workers, which need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the raw table ``name`` in a folder that holds one ``<name>.parquet`` per table."""
@@ -38,21 +48,47 @@ def scan_parquet(
     return reader.parquet(path)
 
 
+def _first_lines(paths: DataFrame) -> DataFrame:
+    """The first line of each file, read on the executors without the rest of the file."""
+
+    def read(batches):
+        for pdf in batches:
+            lines = []
+            for path in pdf["path"]:
+                fs, place = open_filesystem(path)
+                with fs.open_input_stream(place) as file:
+                    head = b""
+                    while b"\n" not in head and (more := file.read(1 << 16)):
+                        head += more
+                lines.append(head.split(b"\n")[0].removesuffix(b"\r").decode())
+            yield pdf.assign(header=lines)[["path", "header"]]
+
+    return paths.select("path").mapInPandas(read, "path string, header string")
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read CSV files that start with a header line, under a declared schema (no inference).
 
     Columns are found by their names in the header, in any order; those that the
-    schema does not name are left out. All files at ``path`` share one header. A
-    declared column that the header lacks raises.
+    schema does not name are left out. Files below ``path`` are grouped by header,
+    with one scan for each different one. A declared column that a header lacks raises.
     """
     schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    reader = spark.read.options(**options).option("header", "true")
-    found = reader.option("inferSchema", "false").csv(path).columns
     declared = {field.name: field for field in schema}
-    if missing := declared.keys() - set(found):
-        raise ValueError(f"no column {', '.join(sorted(missing))} in the header of {path}")
-    in_file = StructType([declared.get(name, StructField(name, StringType())) for name in found])
-    return reader.option("enforceSchema", "false").schema(in_file).csv(path).select(*declared)
+    below = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+    files = spark.read.format("binaryFile").options(**below).load(qualified_uri(spark, path))
+    groups: dict[str, list[str]] = {}
+    for file, header in _first_lines(files).collect():
+        groups.setdefault(header, []).append(file)
+    scans = []
+    for header, paths in sorted(groups.items()):
+        found = next(csv.reader([header], delimiter=options.get("sep", ",")))
+        if missing := declared.keys() - set(found):
+            raise ValueError(f"no column {', '.join(sorted(missing))} in the header of {paths[0]}")
+        in_file = StructType([declared.get(name, StructField(name, StringType())) for name in found])
+        reader = spark.read.options(**options).options(header="true", enforceSchema="false").schema(in_file)
+        scans.append(reader.csv(paths).select(*declared))
+    return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], schema)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
