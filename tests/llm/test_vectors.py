@@ -1,9 +1,10 @@
 """Vector search against brute force, with repeated and unusable vectors."""
 
 import numpy as np
+import pytest
 
 from tripstack.llm.neighbours import nearest_neighbours
-from tripstack.llm.top_k import top_k
+from tripstack.llm.top_k import top_k, within_reach
 
 SCHEMA = "vec_id long, embedding array<double>, rank string"
 
@@ -44,3 +45,30 @@ def test_nearest_neighbours_recall(spark, scratch):
     assert len(rows) == len(wanted) and len(wanted & {(r.query_id, r.vec_id) for r in rows}) >= 0.9 * len(wanted)
     assert all(abs(r.score - np.dot(vectors[r.query_id], vectors[r.vec_id])) < 1e-9 for r in rows)
     assert nearest_neighbours(df.limit(0), df.limit(0), 20, f"{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("factor", [100, 10_000, 1_000_000])
+def test_one_very_long_vector_does_not_blur_the_others(spark, scratch, factor):
+    rng = np.random.default_rng(4)
+    vectors = [v.tolist() for v in rng.standard_normal((3000, 24))]
+    vectors[40] = [x * factor for x in vectors[40]]
+    vectors[200] = [x * factor for x in vectors[200]]
+    df = table(spark, [*vectors, [1.0, 2.0], [3.0]])
+    rows = nearest_neighbours(df, df.where("vec_id % 100 = 0"), 20, scratch).collect()
+    wanted = {(q, i) for q in range(0, 3000, 100) for i, _ in best(vectors, q, 20)}
+    assert len(rows) == len(wanted) == 600
+    assert len(wanted & {(r.query_id, r.vec_id) for r in rows}) >= 0.9 * len(wanted)
+
+
+def test_vectors_out_of_reach_are_not_scored(spark, scratch):
+    rng = np.random.default_rng(5)
+    vectors = np.floor(rng.standard_normal((2000, 16)) * 20 * rng.uniform(0.05, 3, (2000, 1)))
+    df = table(spark, [*vectors.tolist(), [1.0], [2.0, 3.0]])
+    found = {}
+    for r in top_k(df, df.where("vec_id % 50 = 0"), 5, scratch).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    listed = vectors.tolist()
+    assert found == {q: best(listed, q, 5) for q in range(0, 2000, 50)}
+    lengths = np.sort(np.sqrt((vectors**2).sum(axis=1)))[::-1]
+    scored = sum(within_reach(vectors[[q]], np.array([found[q][-1][1]]), lengths) for q in found)
+    assert scored < 0.7 * len(found) * len(vectors)

@@ -6,6 +6,9 @@ evenly over the dimensions. A query probes the lists whose centres are nearest.
 Within a list, distances grow one block of columns at a time, and a hypothesis
 test on the part summed so far abandons candidates that are unlikely to come
 below the query's cutoff. Survivors are scored exactly on the original vectors.
+
+Vectors far longer than nearly all others would blur these distances. They are
+left out of the lists, and every query is compared with them exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstack.llm.storage import new_run, read_table, stored
-from tripstack.llm.vector_tiles import matrix, usable
+from tripstack.llm.vector_tiles import common_length, matrix, usable
 
 SAMPLE_ROWS = 20_000
 """Vectors, chosen by a hash of their ids, on which centres, probes and cutoffs are fitted. All vectors are indexed."""
@@ -28,6 +31,10 @@ COVERAGE = 0.97
 BLOCK_COLUMNS = 16
 CONFIDENCE = 2.1
 """Width of the hypothesis test; larger values abandon fewer candidates."""
+USUAL_SHARE = 0.99
+"""Share of the vectors by whose length others are called far longer, namely more than twice as long."""
+FAR_LONGER = -1
+"""The list of the far longer vectors."""
 TILE_ROWS = 16_384
 QUERY_ROWS = 4_096
 
@@ -36,7 +43,7 @@ class Index(NamedTuple):
     """What every task needs to place vectors and queries; its size is bounded by the constants above."""
 
     rotation: np.ndarray
-    largest: float  # greatest squared length of a vector
+    largest: float  # greatest squared length of a vector in the lists
     centres: np.ndarray
     probes: int
     sample: np.ndarray
@@ -44,7 +51,11 @@ class Index(NamedTuple):
 
 
 def _rotated(index: Index, rows: np.ndarray, is_query: bool) -> np.ndarray:
-    extra = np.zeros(len(rows)) if is_query else np.sqrt(np.maximum(index.largest - (rows * rows).sum(axis=1), 0))
+    squared = (rows * rows).sum(axis=1)
+    if is_query:  # the order of its neighbours does not depend on a query's length
+        rows, extra = rows * np.sqrt(index.largest / squared)[:, None], np.zeros(len(rows))
+    else:
+        extra = np.sqrt(np.maximum(index.largest - squared, 0))
     return (np.column_stack([rows, extra]) @ index.rotation).astype(np.float32)
 
 
@@ -83,8 +94,9 @@ def _assign(index: Index):
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                rows = _rotated(index, matrix(batch.column("embedding")), False)
-                nearest = _distances(rows, index.centres).argmin(1).astype(np.int32)
+                originals = matrix(batch.column("embedding"))
+                nearest = _distances(_rotated(index, originals, False), index.centres).argmin(1).astype(np.int32)
+                nearest[(originals * originals).sum(axis=1) > index.largest] = FAR_LONGER
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest)], [*batch.schema.names, "list"])
 
     return run
@@ -99,6 +111,7 @@ def _plan(index: Index, k: int):
                 part = batch.slice(start, 256)
                 rows = _rotated(index, matrix(part.column("embedding")), True)
                 lists = np.argsort(_distances(rows, index.centres), axis=1)[:, : index.probes].astype(np.int32)
+                lists = np.column_stack([lists, np.full(len(lists), FAR_LONGER, np.int32)])
                 apart = _distances(rows, index.sample)
                 apart[part.column("vec_id").to_numpy()[:, None] == index.sample_ids[None, :]] = np.inf
                 # Four times as many vectors as asked for come below it, as lists and tests may miss a few.
@@ -122,11 +135,15 @@ def _scan(index: Index, k: int):
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if candidates.num_rows and queries.num_rows:
             originals, ids = matrix(candidates.column("embedding")), candidates.column("vec_id").to_numpy()
-            rows = _rotated(index, originals, False)
+            exact = key[0].as_py() == FAR_LONGER
+            rows = None if exact else _rotated(index, originals, False)
             for start in range(0, queries.num_rows, 256):
                 part = queries.slice(start, 256)
                 query_ids, asked = part.column("vec_id").to_numpy(), matrix(part.column("embedding"))
-                q, c = _survivors(_rotated(index, asked, True), rows, part.column("cutoff").to_numpy())
+                if exact:
+                    q, c = _best_of_all(asked @ originals.T, k + 1)
+                else:
+                    q, c = _survivors(_rotated(index, asked, True), rows, part.column("cutoff").to_numpy())
                 other = query_ids[q] != ids[c]
                 q, c = q[other], c[other]
                 score = (asked[q] * originals[c]).sum(axis=1)
@@ -140,6 +157,12 @@ def _scan(index: Index, k: int):
     return run
 
 
+def _best_of_all(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a candidate with one of its ``k`` best scores, ties and what rounding may swap included."""
+    least = np.partition(scores, max(0, scores.shape[1] - k), axis=1)[:, max(0, scores.shape[1] - k)]
+    return np.nonzero(scores >= (least - 1e-9 * np.abs(scores).max(axis=1))[:, None])
+
+
 def _survivors(asked: np.ndarray, rows: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a candidate that no test abandons."""
     width = rows.shape[1]
@@ -170,20 +193,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, folder: s
     score is the inner product in double precision; the largest is nearest, ties
     go to the smaller vec_id. A query is not compared with the vector of its own
     id. With fewer than ``k`` candidates found, those are returned. Null, empty
-    and zero vectors and those with null or non-finite components take no part,
-    as do null ids; repeated rows are found repeatedly.
+    and zero vectors and those with null or non-finite components take no part, nor
+    do null ids and vectors of another length than most; repeated rows are found
+    repeatedly, other columns are left out, an empty table gives no rows.
     """
 
     def nonzero(df: DataFrame) -> DataFrame:
         return usable(df).where(F.exists("embedding", lambda x: x != 0))
 
     vectors, queries = stored(nonzero(vectors), folder, "vectors"), stored(nonzero(queries), folder, "queries")
+    size = common_length(vectors)
+    vectors, queries = (df.where(F.size("embedding") == size) for df in (vectors, queries))
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    total, largest, asked = *vectors.agg(F.count("*"), F.max(squared)).first(), queries.count()
+    total, usual, asked = *vectors.agg(F.count("*"), F.percentile_approx(squared, USUAL_SHARE)).first(), queries.count()
     spark = vectors.sparkSession
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
+    listed = vectors.where(squared <= 4 * usual)
+    largest = listed.agg(F.max(squared)).first()[0]
+    sample = listed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
     index = fit_index(sample["vec_id"].to_numpy(), matrix(sample["embedding"]), largest, total, k)
 
     kept = "vec_id long, embedding array<double>"
