@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tripstack.llm import neighbours
 from tripstack.llm.neighbours import nearest_neighbours
 from tripstack.llm.top_k import top_k, within_reach
 
@@ -72,3 +73,16 @@ def test_vectors_out_of_reach_are_not_scored(spark, scratch):
     lengths = np.sort(np.sqrt((vectors**2).sum(axis=1)))[::-1]
     scored = sum(within_reach(vectors[[q]], np.array([found[q][-1][1]]), lengths) for q in found)
     assert scored < 0.7 * len(found) * len(vectors)
+
+
+def test_every_query_gets_all_its_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(neighbours, "COVERAGE", 0.0)  # one list a query, with too few vectors for most
+    rng = np.random.default_rng(6)
+    vectors = [v.tolist() for v in rng.standard_normal((300, 40))]
+    df = table(spark, vectors)
+    found = {}
+    for r in nearest_neighbours(df, df.where("vec_id % 10 = 0"), 20, scratch).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert found.keys() == set(range(0, 300, 10)) and {len(ids) for ids in found.values()} == {20}
+    exact = sum(ids == {i for i, _ in best(vectors, q, 20)} for q, ids in found.items())
+    assert exact >= 15

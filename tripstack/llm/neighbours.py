@@ -192,7 +192,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, folder: s
     Both tables have vec_id and embedding, arrays of numbers of one length. The
     score is the inner product in double precision; the largest is nearest, ties
     go to the smaller vec_id. A query is not compared with the vector of its own
-    id. With fewer than ``k`` candidates found, those are returned. Null, empty
+    id. With fewer than ``k`` candidates, those are returned. Null, empty
     and zero vectors and those with null or non-finite components take no part, nor
     do null ids and vectors of another length than most; repeated rows are found
     repeatedly, other columns are left out, an empty table gives no rows.
@@ -223,14 +223,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, folder: s
     tiles = tiles.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
     shares = asked // QUERY_ROWS + 1
     tiles = tiles.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    planned = queries.mapInArrow(_plan(index, k), f"{kept}, lists array<int>, cutoff double")
-    planned = planned.withColumn("list", F.explode("lists")).drop("lists")
     each = parts.select(F.col("list").alias("probed"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    planned = planned.join(F.broadcast(each), F.col("list") == F.col("probed")).drop("probed")
-    planned = planned.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int"))
     key = ["list", "part", "share"]
-    found = tiles.groupBy(*key).cogroup(planned.groupBy(*key))
-    found = found.applyInArrow(_scan(index, k), "query_id long, vec_id long, score double")
+
+    def search(planned: DataFrame) -> DataFrame:
+        planned = planned.join(F.broadcast(each), F.col("list") == F.col("probed")).drop("probed")
+        planned = planned.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int"))
+        found = tiles.groupBy(*key).cogroup(planned.groupBy(*key))
+        return found.applyInArrow(_scan(index, k), "query_id long, vec_id long, score double")
+
+    planned = queries.mapInArrow(_plan(index, k), f"{kept}, lists array<int>, cutoff double")
+    found = stored(search(planned.withColumn("list", F.explode("lists")).drop("lists")), folder, "found")
+    # A query that the tests left with too few neighbours is compared with all vectors.
+    enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+    short = stored(queries.join(enough, "vec_id", "left_anti"), folder, "short")
+    lists = [r["list"] for r in parts.select("list").collect()]
+    everywhere = short.withColumns({"list": F.explode(F.lit(lists)), "cutoff": F.lit(float("inf"))})
+    found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(search(everywhere))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
