@@ -1,6 +1,6 @@
 """Converted archives keep every record, also those without a number or under a repeated one."""
 
-from tripstack.llm.arc_convert import convert_archives, read_archives
+from tripstack.llm.arc_convert import convert_archives, read_archives, revisited_numbers
 
 
 def _arc_file(records):
@@ -19,7 +19,9 @@ def test_records_without_or_with_repeated_numbers(spark, scratch):
     content = _arc_file([(None, x), (3, x), (3, x), (3, y), (2, y), (7, x), (8, b"short"), (9, b"short")])
     archives = spark.createDataFrame([(bytearray(content),), (None,)], "content binary")
     files = convert_archives(archives, f"{scratch}/archives", "X-Number")
-    found = read_archives(files, f"{scratch}/archives", "X-Number").collect()
+    records = read_archives(files, f"{scratch}/archives", "X-Number")
+    found = revisited_numbers(records, f"{scratch}/archives").collect()
+    assert sorted((r.id, r.refers_to) for r in found if r.refers_to) == [(3, 2), (7, 3)]
     assert sorted((r.id or 0, r.payload_bytes, r.record_type) for r in found) == [
         (0, 200, "response"),
         (2, 150, "response"),

@@ -186,7 +186,7 @@ def convert_archives(archives: DataFrame, folder: str, id_header: str, least_byt
     records = archives.select("content").mapInArrow(_read_arcs(id_header), RECORDS)
     short = records.select("id", "url", "digest", F.length("payload").alias("size"))
     large = stored(short.where("id is not null"), folder, "digests").where(F.col("size") >= least_bytes).drop("size")
-    firsts = large.groupBy("digest").agg(F.min(F.struct("id", "url")).alias("first"))
+    firsts = stored(large.groupBy("digest").agg(F.min(F.struct("id", "url")).alias("first")), folder, "firsts")
     again = large.join(firsts, "digest").where("id != first.id").select(
         F.col("id").alias("copy"), F.col("digest").alias("held"), F.col("first.id").alias("first_id"), F.col("first.url").alias("first_url")
     )
@@ -261,3 +261,12 @@ def read_archives(files: DataFrame, folder: str, id_header: str) -> DataFrame:
     schema = "record_id string, id long, payload_bytes long, payload_digest string, record_type string, refers_to string"
     names = files.select("file").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return names.mapInArrow(_read_back(root, id_header), schema)
+
+
+def revisited_numbers(records: DataFrame, folder: str) -> DataFrame:
+    """``records`` as read back, with refers_to the number (id) of the response that a revisit stands for."""
+    records = stored(records, folder, "records")
+    responses = records.where("record_type = 'response'").select(F.col("record_id").alias("named"), F.col("id").alias("first"))
+    responses = stored(responses.distinct(), folder, "responses")
+    found = records.join(responses, F.col("refers_to") == F.col("named"), "left").drop("named", "refers_to")
+    return found.withColumnRenamed("first", "refers_to")

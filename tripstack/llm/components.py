@@ -49,9 +49,9 @@ def connected_components(links: DataFrame, folder: str, name: str) -> DataFrame:
     ``links`` has two long columns. Union-find shrinks each batch of links to a
     forest; then every node repeatedly passes its smallest neighbour on to its
     other neighbours (alternating over larger and smaller ones), which halves
-    the depth of the trees each time. Every step aggregates and joins, so a
-    node with very many links is never gathered in one task. Each round's links
-    are written under ``folder``.
+    the depth of the trees each time. Every step aggregates and joins, and what is
+    joined is written under ``folder`` first, so the links of a node that has very
+    many can be split among tasks.
     """
     a, b = links.columns
     links = links.select(F.col(a).cast("long"), F.col(b).cast("long")).where(F.col(a) != F.col(b))
@@ -64,8 +64,10 @@ def connected_components(links: DataFrame, folder: str, name: str) -> DataFrame:
         state, round_no = now, round_no + 1
         both = edges.union(edges.select("root", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
+        least = stored(least, folder, f"{name}-{round_no}-least")
         larger = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct()
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        larger = stored(larger, folder, f"{name}-{round_no}-larger")
+        least = stored(larger.groupBy("node").agg(F.min("root").alias("least")), folder, f"{name}-{round_no}-roots")
         smaller = larger.join(least, "node")
         edges = smaller.select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
         edges = stored(edges.where("node != root").distinct(), folder, f"{name}-{round_no}")

@@ -138,6 +138,7 @@ def near_duplicates(
 
     keyed = classes.select("node", F.explode("bands").alias("band"))
     ends = keyed.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
+    ends = stored(ends, folder, "bands")
     candidates = keyed.join(ends, "band").where("node > leader").select("node", "leader").distinct()
     groups = connected_components(candidates, folder, "candidates")
 

@@ -15,7 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as a table under the run's shared folder and read it back, cutting its lineage."""
+    """Write ``df`` as a table under the run's shared folder and read it back, cutting its lineage.
+
+    An aggregate that is joined back to its rows should be stored first: Spark splits
+    a key that holds many rows only where both sides of a join are freshly shuffled.
+    """
     path = f"{folder}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

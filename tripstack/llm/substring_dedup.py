@@ -184,8 +184,9 @@ def remove_repeated_passages(docs: DataFrame, folder: str, window: int = 50, car
         F.min("id").alias("first"), F.max("id").alias("last"), F.min("around").alias("a"), F.max("around").alias("b")
     )
     shared = shared.where("first < last").select("phrase", (F.col("a") != F.col("b")).alias("varied"))
+    shared = stored(shared, folder, "shared")
     points = stored(index.join(shared, "phrase").drop("phrase"), folder, "shared_phrases")
-    earliest = points.groupBy("around").agg(F.min("id").alias("earliest"))
+    earliest = stored(points.groupBy("around").agg(F.min("id").alias("earliest")), folder, "earliest_factors")
     points = stored(points.join(earliest, "around").drop("around"), folder, "factors")
 
     inside = points.where("earliest < id").select(
@@ -197,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, folder: str, window: int = 50, car
     ends = points.where("earliest = id and varied").groupBy("id", "version").agg(F.collect_set("place").alias("places"))
     windows = pick.join(ends, ["id", "version"]).mapInArrow(_windows(window), f"{spots}, window long")
     windows = stored(windows, folder, "factor_ends")
-    earliest = windows.groupBy("window").agg(F.min("id").alias("earliest"))
+    earliest = stored(windows.groupBy("window").agg(F.min("id").alias("earliest")), folder, "earliest_windows")
     at_ends = windows.join(earliest, "window").where("earliest < id")
     at_ends = at_ends.select("id", "version", F.col("place").alias("from"), F.col("place").alias("to"))
 

@@ -30,6 +30,7 @@ SAMPLE_CHARS = 20_000
 WINDOW, STEP = 64, 50
 PIECE = 5  # letters
 ORDINARY_BYTES = 16_384
+SAMPLE_BYTES = 4000  # longer texts are cut into samples of this size for the trainer
 
 
 class Model(NamedTuple):
@@ -151,7 +152,8 @@ def train(toxic: list[str], ordinary: list[str]) -> Model:
     """Train on three quarters of the texts and calibrate on the rest; without examples of both, all is ordinary."""
     ordinary_text = "".join(map(plain, ordinary)).encode()[: 8 * ORDINARY_BYTES]
     try:
-        samples = [plain(t).encode()[:4000] for t in ordinary]
+        texts = (plain(t).encode() for t in ordinary)
+        samples = [data[i : i + SAMPLE_BYTES] for data in texts for i in range(0, len(data), SAMPLE_BYTES)]
         ordinary_text = zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too little text to choose from: take it as it is
         ordinary_text = ordinary_text[:ORDINARY_BYTES]

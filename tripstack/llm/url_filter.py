@@ -89,6 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, folder: str, unlisted: str =
     hits = possible_members(prefixes, "rule", bloom_blocks(listed, "rule", blocks), blocks)
     best = F.max(F.struct(F.length("rule").alias("length"), F.col("verdict"), F.col("rule"))).alias("best")
     fitting = hits.join(listed.drop("cut"), "rule").groupBy("host", "path").agg(best)
+    fitting = stored(fitting, folder, "fitting")
     judged = pages.join(fitting, ["host", "path"], "left")
     verdict = F.coalesce("best.verdict", F.lit(unlisted))
     return judged.select("page_id", "url", "host", "path", F.col("best.rule").alias("rule"), verdict.alias("verdict"))
