@@ -35,6 +35,7 @@ CASES = [
     (telemetry.container_cpu_hourly, duckdb_sql.CONTAINER_CPU_HOURLY),
     (telemetry.postgres_error_logs, duckdb_sql.POSTGRES_ERROR_LOGS),
     (telemetry.container_silences, duckdb_sql.CONTAINER_SILENCES),
+    (telemetry.log_patterns, duckdb_sql.LOG_PATTERNS),
     (silver.silver_column_profile, duckdb_sql.SILVER_COLUMN_PROFILE),
     (telemetry_tag_and_route, duckdb_sql.ROUTED_EVENTS),
     (telemetry_index_store_scan, duckdb_sql.METRICBEAT_EVENTS_MARCH_2024),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions.events import index_name, index_pattern_to_like, tag_if_image_matches
+from tripstack.functions.text import strip_cr
 from tripstack.functions.times import utc_hour
 
 POSTGRES_TAG = "postgres_logs"
@@ -140,3 +141,26 @@ def container_silences(df: DataFrame, pattern: str = "metricbeat-*") -> DataFram
             F.col("silence").getField("until").alias("silent_until"),
         )
     )
+
+
+def log_patterns(events: DataFrame) -> DataFrame:
+    """Log lines grouped by what they say apart from numbers: how often, in how many containers and since when.
+
+    A pattern is a message's first line with every run of digits replaced by ``#``.
+    Lines are first counted per container, with partial sums before the shuffle,
+    so one very frequent pattern costs few rows.
+    """
+    first_line = strip_cr(F.substring_index("message", "\n", 1))
+    lines = events.where(F.col("message").isNotNull()).select(
+        F.regexp_replace(first_line, "[0-9]+", "#").alias("pattern"), F.col("container.name").alias("container"), "event_time"
+    )
+    seen = [F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")]
+    return (
+        lines.groupBy("pattern", "container")
+        .agg(F.count("*").alias("events"), *seen)
+        .groupBy("pattern")
+        .agg(
+            F.sum("events").alias("events"), F.count("container").alias("containers"),
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        )
+    )

@@ -286,3 +286,10 @@ _NUMBER_COLUMNS = (
 SILVER_COLUMN_PROFILE = f"WITH silver AS ({SILVER_TRIPS})" + " UNION ALL ".join(
     _profile(column) for column in _SILVER_COLUMNS.split(", ")
 )
+
+LOG_PATTERNS = r"""
+SELECT regexp_replace(regexp_replace(split_part(message, chr(10), 1), '\r\z', ''), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS events, count(DISTINCT container.name) AS containers,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM telemetry_events WHERE message IS NOT NULL GROUP BY 1
+"""

@@ -47,3 +47,8 @@ def postgres_error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def container_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per container: when it was first and last seen, and its longest time without a metric event."""
     return telemetry.container_silences(routed_events(spark, data_dir))
+
+
+def log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring message patterns over all stored log lines, to find new or frequent problems."""
+    return telemetry.log_patterns(raw_table(spark, data_dir, "telemetry_events"))
