@@ -12,6 +12,7 @@ CASES = [
     (quality.recompute_total_amount, duckdb_sql.RECOMPUTED_TOTALS),
     (quality.trip_time_rejects, duckdb_sql.TRIP_TIME_REJECTS),
     (quality.out_of_period_trips, duckdb_sql.OUT_OF_PERIOD_TRIPS),
+    (quality.resent_file_pairs, duckdb_sql.RESENT_FILE_PAIRS),
     (silver.deduplicate_trips, duckdb_sql.DEDUPLICATED_TRIPS),
     (gold.deduplicated_daily_stats, duckdb_sql.DEDUPLICATED_DAILY_STATS),
     (silver.write_partitioned_silver, duckdb_sql.SILVER_TRIPS),
@@ -34,6 +35,7 @@ CASES = [
     (telemetry.index_time_histogram, duckdb_sql.INDEX_TIME_HISTOGRAM),
     (telemetry.container_cpu_hourly, duckdb_sql.CONTAINER_CPU_HOURLY),
     (telemetry.postgres_error_logs, duckdb_sql.POSTGRES_ERROR_LOGS),
+    (telemetry.error_log_metrics, duckdb_sql.ERROR_LOG_METRICS),
     (telemetry.container_silences, duckdb_sql.CONTAINER_SILENCES),
     (telemetry.log_patterns, duckdb_sql.LOG_PATTERNS),
     (silver.silver_column_profile, duckdb_sql.SILVER_COLUMN_PROFILE),

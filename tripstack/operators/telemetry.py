@@ -164,3 +164,50 @@ def log_patterns(events: DataFrame) -> DataFrame:
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def with_last_samples(logs: DataFrame, events: DataFrame, pattern: str = "metricbeat-*") -> DataFrame:
+    """``logs`` with the CPU share and memory that each line's container last reported, and when.
+
+    The latest sample at or before the line's event_time counts, however old; of
+    several at that time the greatest value. Lines without one, or without a
+    container name, get nulls. Samples are matched within each UTC hour first and
+    then carried from hour to hour, so one busy container is shared among tasks.
+    """
+    name, time = F.col("container.name"), F.col("event_time")
+
+    def sample(dataset: str, value: Column) -> Column:
+        return F.when((F.col("event.dataset") == dataset) & value.isNotNull(), F.struct(time.alias("time"), value.alias("value")))
+
+    samples = events.where(F.col("index").like(index_pattern_to_like(pattern)) & name.isNotNull() & time.isNotNull()).select(
+        name.alias("container_name"),
+        "event_time",
+        sample("docker.cpu", F.col("docker.cpu.total.pct")).alias("cpu"),
+        sample("docker.memory", F.col("docker.memory.usage.bytes")).alias("memory"),
+    )
+    lines = logs.select("container_name", "event_time", F.struct(*logs.columns).alias("line"))
+    both = lines.unionByName(samples.where("cpu is not null or memory is not null"), allowMissingColumns=True)
+    both = both.withColumn("hour", utc_hour("event_time"))
+
+    until_now = Window.partitionBy("container_name", "hour").orderBy("event_time")  # rows of the same time included
+    earlier = Window.partitionBy("container_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        both.where("container_name is not null")
+        .groupBy("container_name", "hour")
+        .agg(F.max("cpu").alias("cpu"), F.max("memory").alias("memory"))
+        .select("container_name", "hour", *(F.max(c).over(earlier).alias(f"earlier_{c}") for c in ("cpu", "memory")))
+    )
+    matched = both.select(
+        "container_name", "hour", "line", *(F.max(c).over(until_now).alias(f"recent_{c}") for c in ("cpu", "memory"))
+    ).where("line is not null")
+    cpu, memory = (F.coalesce(f"recent_{c}", f"earlier_{c}") for c in ("cpu", "memory"))
+    found = matched.join(hours, ["container_name", "hour"], "left").select(
+        "line", cpu.alias("cpu"), memory.alias("memory")
+    )
+    return found.select(
+        "line.*",
+        F.col("cpu.value").alias("cpu_pct"),
+        F.col("cpu.time").alias("cpu_time"),
+        F.col("memory.value").alias("memory_bytes"),
+        F.col("memory.time").alias("memory_time"),
+    )

@@ -111,6 +111,10 @@ FROM (SELECT source_file, trip_date,
 WHERE file_month <> ''
 GROUP BY source_file, file_month"""
 
+_MERGED_IDENTITY = """row(VendorID, pickup_time, dropoff_time, passenger_count + 0, trip_distance + 0, RatecodeID + 0,
+    store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount + 0, extra + 0, mta_tax + 0, tip_amount + 0,
+    tolls_amount + 0, improvement_surcharge + 0, total_amount + 0, congestion_surcharge + 0, airport_fee + 0)"""
+
 MERGED_TRIPS = f"""
 SELECT *, CAST(pickup_time AS DATE) AS trip_date,
        CAST(month(pickup_time) AS INTEGER) AS pickup_month,
@@ -133,6 +137,15 @@ FROM (
 
 MERGED_DAILY_STATS = _daily(MERGED_TRIPS)
 
+RESENT_FILE_PAIRS = f"""
+WITH t AS (SELECT DISTINCT source_file, hash(t) AS trip FROM (SELECT source_file, {_MERGED_IDENTITY} AS t FROM ({MERGED_TRIPS}))),
+     n AS (SELECT source_file, count(*) AS trips FROM t GROUP BY ALL)
+SELECT a.source_file AS first_file, b.source_file AS second_file, count(*) AS shared_trips,
+       any_value(x.trips) AS first_trips, any_value(y.trips) AS second_trips
+FROM t a JOIN t b ON a.trip = b.trip AND a.source_file < b.source_file
+JOIN n x ON x.source_file = a.source_file JOIN n y ON y.source_file = b.source_file
+GROUP BY ALL"""
+
 _CSV_TEXT = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
 
 
@@ -256,6 +269,23 @@ POSTGRES_ERROR_LOGS = f"""
 SELECT event_time, "index", container.name AS container_name, message
 FROM ({ROUTED_EVENTS}) WHERE list_contains(tags, 'postgres_logs') AND contains(message, 'ERROR:')"""
 
+
+
+def _last_sample(dataset: str, value: str) -> str:
+    return f"""
+LEFT JOIN LATERAL (
+  SELECT s.event_time AS time, {value} AS value FROM routed s
+  WHERE s."index" LIKE 'metricbeat-%' AND s.event.dataset = '{dataset}' AND {value} IS NOT NULL
+    AND s.container.name = l.container_name AND s.event_time <= l.event_time
+  ORDER BY s.event_time DESC, {value} DESC LIMIT 1)"""
+
+
+ERROR_LOG_METRICS = f"""
+WITH routed AS ({ROUTED_EVENTS}), l AS ({POSTGRES_ERROR_LOGS})
+SELECT l.*, c.value AS cpu_pct, c.time AS cpu_time, m.value AS memory_bytes, m.time AS memory_time
+FROM l {_last_sample('docker.cpu', 's.docker.cpu.total.pct')} c ON true
+{_last_sample('docker.memory', 's.docker.memory.usage.bytes')} m ON true"""
+
 CONTAINER_SILENCES = f"""
 WITH e AS (SELECT container.name AS container_name, event_time FROM ({ROUTED_EVENTS})
            WHERE "index" LIKE 'metricbeat-%' AND container.name IS NOT NULL),

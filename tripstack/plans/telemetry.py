@@ -44,6 +44,12 @@ def postgres_error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.error_logs(routed_events(spark, data_dir))
 
 
+def error_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each database error log line beside the CPU and memory its container last reported."""
+    events = routed_events(spark, data_dir)
+    return telemetry.with_last_samples(telemetry.error_logs(events), events)
+
+
 def container_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per container: when it was first and last seen, and its longest time without a metric event."""
     return telemetry.container_silences(routed_events(spark, data_dir))
