@@ -26,6 +26,16 @@ def test_encoder_equals_library(text):
     assert np.frombuffer(encoder(default_tokenizer()).encode(text), np.int32).tolist() == ids_of(text)
 
 
+def test_every_character_equals_library():
+    """Each character behind and before a letter, so that it joins the words that it should."""
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    encode = encoder(default_tokenizer()).encode
+    for start in range(0, len(points), 1 << 16):
+        texts = [f"a{c}b {c}." for c in points[start : start + (1 << 16)]]
+        found = LIBRARY.encode_batch_fast(texts, add_special_tokens=False)
+        assert [t for t, x in zip(texts, found) if encode(t) != np.array(x.ids, np.int32).tobytes()] == []
+
+
 def test_encode_and_decode(spark):
     df = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(ODD)], "doc_id long, text string, token_ids array<int>")
     for row in decode_ids(encode_texts(df, default_tokenizer()), default_tokenizer()).collect():

@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tripstack.llm.storage import read_table
 from tripstack.llm.words import row_slices
@@ -112,6 +113,11 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 """White space as Unicode defines it; Python's own split() also takes the separators 0x1C to 0x1F."""
 
 
+def has_unknown(text: str) -> bool:
+    """Whether Python's Unicode tables lack a character; newer tables may give it a case or a composed form."""
+    return any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
 class Encoder(dict):
     """Maps a lower-case chunk of text without white space to its ids, as the bytes of 32-bit integers.
 
@@ -127,7 +133,10 @@ class Encoder(dict):
         self.suffix = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = model["vocab"] | self.special
-        self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", SPACES))
+        # Which characters are letters depends on the Unicode version, so the library splits words and
+        # normalises texts with characters that Python does not know.
+        self.words = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.letters = byte_letters()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.automaton = Automaton(model["vocab"], [tuple(m) for m in model["merges"]], self.suffix)
@@ -136,10 +145,10 @@ class Encoder(dict):
     def __missing__(self, chunk: str) -> bytes:
         if chunk.isalpha():
             found = self._word(chunk)
-        elif chunk[:-1].isalpha() and not chunk[-1].isnumeric():
+        elif chunk[:-1].isalpha() and chunk[-1].isascii() and not chunk[-1].isnumeric():
             found = self._word(chunk[:-1]) + self._word(chunk[-1])
         else:
-            found = b"".join(map(self._word, self.words.findall(chunk)))
+            found = b"".join([self._word(word) for word, _ in self.words.pre_tokenize_str(chunk)])
         if len(self) < CACHED_CHUNKS:
             self[chunk] = found
         return found
@@ -167,7 +176,9 @@ class Encoder(dict):
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
-        if not text.isascii():
+        if not text.isascii() and has_unknown(text):
+            text = self.normalizer.normalize_str(text)
+        elif not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would look at the sigma's place
         text = text.lower()
         chunks = regex.split(f"[{SPACES}]+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
